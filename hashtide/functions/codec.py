@@ -67,18 +67,24 @@ def frame_body(value: Column | str) -> Column:
 
 
 def zigzag_varint(n: Column) -> Column:
-    """A BIGINT as an Avro long: zigzag mapped, then 7 bits per byte, low first."""
+    """A BIGINT as an Avro long: zigzag mapped, then 7 bits per byte, low first.
+
+    Byte ``i`` is written when ``i == 0`` or bits remain at ``7 * i``; its high
+    bit is set when bits remain beyond it. One small lambda over the ten
+    byte positions keeps the expression tree, and so planning, small.
+    """
     zz = F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
-    more = [F.shiftrightunsigned(zz, 7 * i) != 0 for i in range(1, _MAX_VARINT_BYTES)]
-    size = F.lit(1)
-    for m in more:
-        size = size + m.cast("int")
-    parts = []
-    for i in range(_MAX_VARINT_BYTES):
-        group = F.shiftrightunsigned(zz, 7 * i).bitwiseAND(0x7F)
-        byte = F.when(F.lit(i) < size - 1, group.bitwiseOR(0x80)).otherwise(group)
-        parts.append(F.when(F.lit(i) < size, F.lpad(F.hex(byte), 2, "0")).otherwise(F.lit("")))
-    return F.unhex(F.concat(*parts))
+
+    def rest(i: Column) -> Column:
+        return F.call_function("shiftrightunsigned", zz, (i * 7).cast("int"))
+
+    def byte(i: Column) -> Column:
+        # Shift counts wrap at 64 in the JVM, so the last byte never continues.
+        more = (i < _MAX_VARINT_BYTES - 1) & (rest(i + 1) != 0)
+        return F.lpad(F.hex(rest(i).bitwiseAND(0x7F) + F.when(more, 0x80).otherwise(0)), 2, "0")
+
+    positions = F.filter(F.sequence(F.lit(0), F.lit(_MAX_VARINT_BYTES - 1)), lambda i: (i == 0) | (rest(i) != 0))
+    return F.unhex(F.array_join(F.transform(positions, byte), ""))
 
 
 def _avro_string(s: Column) -> Column:

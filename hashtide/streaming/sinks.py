@@ -45,24 +45,48 @@ def read_keyed_topic(spark: SparkSession, path: str) -> DataFrame:
 Sink = Callable[[DataFrame, int], None]
 
 
+def write_small_json(spark: SparkSession, path: str, records: list[dict]) -> None:
+    """Write a few driver-side records as one JSON-lines file, replacing it if present.
+
+    For per-batch bookkeeping (counts, failures) a direct file write through
+    the cluster's file system avoids starting a Spark job for a few bytes.
+    """
+    import json
+
+    jvm = spark._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray("".join(json.dumps(r) + "\n" for r in records).encode("utf-8")))
+    finally:
+        out.close()
+
+
 class FanOut:
     """A ``foreachBatch`` function handing each micro-batch to several sinks in order.
 
-    The batch is persisted once and offered to every sink. A sink that
+    The batch is persisted once (unless the caller already did) and offered
+    to every sink. A sink that
     raises is logged and recorded as ``(sink, batch_id, error)``; the
     remaining sinks still receive the batch, and the stream keeps running
-    unless ``fail_fast`` is set. With ``failure_log`` the failures are also
-    appended to that folder, so they survive a driver restart.
+    unless ``fail_fast`` is set. With ``failure_log`` the failures of each
+    batch are also written to that folder (JSON lines), so they survive a
+    driver restart.
     """
 
-    def __init__(self, sinks: Sequence[tuple[str, Sink]], failure_log: str | None = None, fail_fast: bool = False):
+    def __init__(
+        self, sinks: Sequence[tuple[str, Sink]], failure_log: str | None = None, fail_fast: bool = False, persist: bool = True
+    ):
         self.sinks = list(sinks)
+        self.persist = persist
         self.failure_log = failure_log
         self.fail_fast = fail_fast
         self.failures: list[tuple[str, int, str]] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        if self.persist:
+            batch.persist()
         try:
             failed = []
             for name, sink in self.sinks:
@@ -73,13 +97,13 @@ class FanOut:
                     failed.append((name, batch_id, str(exc)[:500]))
             self.failures.extend(failed)
             if failed and self.failure_log:
-                spark = batch.sparkSession
-                rows = spark.createDataFrame(failed, "sink string, batch_id long, error string")
-                rows.write.mode("overwrite").parquet(f"{self.failure_log.rstrip('/')}/batch={batch_id}")
+                records = [{"sink": n, "batch_id": b, "error": e} for n, b, e in failed]
+                write_small_json(batch.sparkSession, f"{self.failure_log.rstrip('/')}/batch-{batch_id:012d}.json", records)
             if failed and self.fail_fast:
                 raise RuntimeError(f"sinks failed on batch {batch_id}: {[f[0] for f in failed]}")
         finally:
-            batch.unpersist()
+            if self.persist:
+                batch.unpersist()
 
 
 def counted_write(metrics_path: str, write: Sink, name: str = "published") -> Sink:
@@ -93,10 +117,10 @@ def counted_write(metrics_path: str, write: Sink, name: str = "published") -> Si
     def sink(batch: DataFrame, batch_id: int) -> None:
         obs = Observation(name)
         write(batch.observe(obs, F.count(F.lit(1)).alias("n")), batch_id)
-        n = obs.get.get("n", 0)
-        batch.sparkSession.createDataFrame([(batch_id, int(n))], "batch_id long, published long").write.mode(
-            "overwrite"
-        ).parquet(f"{metrics_path.rstrip('/')}/batch={batch_id}")
+        n = int(obs.get.get("n", 0))
+        write_small_json(
+            batch.sparkSession, f"{metrics_path.rstrip('/')}/batch-{batch_id:012d}.json", [{"batch_id": batch_id, "published": n}]
+        )
 
     return sink
 
@@ -109,7 +133,7 @@ def published_totals(spark: SparkSession, metrics_path: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    m = spark.read.schema("batch_id long, published long").parquet(metrics_path)
+    m = spark.read.schema("batch_id long, published long").json(metrics_path)
     order = Window.orderBy("batch_id")
     return m.select(
         (F.row_number().over(order) - 1).cast("bigint").alias("batch"),
