@@ -13,13 +13,14 @@ walk over each Arrow batch, with no per-row serialization round trip.
 
 from __future__ import annotations
 
+import sys
+
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-import sys
 
-from hashtide.schemas import BAD_BODY, BAD_MAGIC, NULL_VALUE, SHORT_HEADER
+from hashtide.schemas import BAD_BODY, BAD_MAGIC, NULL_VALUE, RECORD_SCHEMA, SHORT_HEADER
 
 # Workers may not have this package on their path; ship the decoder by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -228,7 +229,7 @@ def decode_bodies(bodies: pa.Array) -> pa.Array:
     )
 
 
-_decode_udf = F.arrow_udf(decode_bodies, "struct<dt:bigint,id:bigint,text:string,hashtags:array<string>>").asNondeterministic()
+_decode_udf = F.arrow_udf(decode_bodies, RECORD_SCHEMA).asNondeterministic()
 
 
 def decode_body(body: Column | str) -> Column:

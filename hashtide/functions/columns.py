@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hashtide.schemas import UNKNOWN_AUTHOR
 
@@ -96,7 +97,7 @@ def count_json(hashtag: Column | str, window_start: Column | str, window_end: Co
     return F.to_json(payload, _JSON_OPTIONS)
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def _nfc_lower(tags: pa.Array) -> pa.Array:
     return pc.utf8_lower(pc.utf8_normalize(tags, "NFC"))
 

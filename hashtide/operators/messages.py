@@ -160,3 +160,13 @@ def frame_round_trip(envelopes: DataFrame) -> DataFrame:
         F.coalesce(same_record, F.lit(False)).alias("same_record"),
         (F.col("frame") == F.col("value")).alias("same_bytes"),
     )
+
+
+# Reference SQL (DuckDB, over a view named ``envelopes``) for the header check.
+SPLIT_FRAMES_SQL = """SELECT "partition", "offset",
+       CASE WHEN err IS NULL THEN CAST(('0x' || substr(hex(value), 3, 8)) AS BIGINT) END AS schema_id,
+       CASE WHEN err IS NULL THEN CAST(octet_length(value) - 5 AS INTEGER) END AS body_length, err AS error
+FROM (SELECT *, CASE WHEN value IS NULL THEN 'null_value' WHEN octet_length(value) = 0 THEN 'short_header'
+                     WHEN substr(hex(value), 1, 2) <> '00' THEN 'bad_magic'
+                     WHEN octet_length(value) < 5 THEN 'short_header' END AS err
+      FROM envelopes)"""

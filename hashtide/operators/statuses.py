@@ -212,3 +212,71 @@ def ingest_funnel_report(statuses: DataFrame, keywords: Iterable[str] = DEFAULT_
         F.count(F.when(published, 1)).alias("published"),
         F.count(F.when(published & (F.col("author") == UNKNOWN_AUTHOR), 1)).alias("unknown_author"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over a view named ``statuses``) stating what the
+# status queries return; tests compare the Spark queries with it.
+
+_KEYWORD_RE = r"(^|[^\p{L}\p{N}_])(big|data|ai|machine|learning|course)($|[^\p{L}\p{N}_])"
+_HOUR = "make_timestamp(epoch_us({c}) // 3600000000 * 3600000000)"
+_TEXTS = "list_transform(hashtag_entities, lambda e: e.text)"
+_AUTHOR = "coalesce(\"user\".name, 'unknown')"
+_REASON = f"""CASE WHEN created_at IS NULL THEN 'missing_dt' WHEN id IS NULL THEN 'missing_id'
+     WHEN text IS NULL THEN 'missing_text' WHEN hashtag_entities IS NULL THEN 'missing_hashtags'
+     WHEN len(list_filter(hashtag_entities, lambda e: e.text IS NULL)) > 0 THEN 'null_hashtag' END"""
+_TRACKED = f"regexp_matches(lower(text), '{_KEYWORD_RE}')"
+
+TRACK_FILTER_SQL = f"SELECT id, received_at, text FROM statuses WHERE {_TRACKED}"
+
+TAGGED_FILTER_SQL = "SELECT id, received_at, CAST(len(hashtag_entities) AS INTEGER) AS tags FROM statuses WHERE len(hashtag_entities) > 0"
+
+AUTHOR_OR_DEFAULT_SQL = f"SELECT id, received_at, {_AUTHOR} AS author FROM statuses"
+
+TO_EPOCH_MILLIS_SQL = "SELECT id, received_at, epoch_ms(created_at) AS dt FROM statuses"
+
+HASHTAG_TEXTS_SQL = f"SELECT id, received_at, {_TEXTS} AS hashtags FROM statuses"
+
+HASHTAGS_OR_EMPTY_SQL = f"SELECT id, received_at, coalesce({_TEXTS}, CAST([] AS VARCHAR[])) AS hashtags FROM statuses"
+
+STATUS_SOURCE_SQL = f"""SELECT id, created_at, text, "user".name AS user_name, {_TEXTS} AS hashtag_texts, received_at
+FROM statuses"""
+
+RECORD_PROJECTION_SQL = f"""SELECT {_AUTHOR} AS author, epoch_ms(created_at) AS dt, id, text, {_TEXTS} AS hashtags, received_at
+FROM statuses"""
+
+REQUIRED_FIELDS_SQL = f"SELECT id, received_at, ({_REASON}) IS NULL AS valid, {_REASON} AS reason FROM statuses"
+
+STATUS_HOURLY_HASHTAG_COUNTS_SQL = f"""SELECT {_HOUR.format(c="created_at")} AS window_start,
+       {_HOUR.format(c="created_at")} + INTERVAL 1 HOUR AS window_end, hashtag, count(*) AS count
+FROM (SELECT created_at, unnest({_TEXTS}) AS hashtag FROM statuses WHERE created_at IS NOT NULL)
+WHERE hashtag IS NOT NULL GROUP BY ALL"""
+
+END_TO_END_HOURLY_COUNTS_SQL = f"""SELECT make_timestamp(dt // 3600000 * 3600000 * 1000) AS window_start,
+       make_timestamp(dt // 3600000 * 3600000 * 1000) + INTERVAL 1 HOUR AS window_end, hashtag, count(*) AS count
+FROM (SELECT epoch_ms(created_at) AS dt, unnest({_TEXTS}) AS hashtag FROM statuses
+      WHERE {_TRACKED} AND len(hashtag_entities) > 0 AND ({_REASON}) IS NULL)
+GROUP BY ALL"""
+
+ARRIVAL_DELAY_REPORT_SQL = f"""SELECT {_HOUR.format(c="created_at")} AS hour, count(*) AS statuses,
+       count(*) FILTER (WHERE d > 5400) AS late, count(*) FILTER (WHERE d < 0) AS early, max(d) AS max_delay_s
+FROM (SELECT created_at, (epoch_us(received_at) - epoch_us(created_at)) / 1e6 AS d FROM statuses WHERE created_at IS NOT NULL)
+GROUP BY ALL"""
+
+KEYWORD_MATCH_COUNTS_SQL = f"""SELECT {_HOUR.format(c="created_at")} AS window_start, k AS keyword, count(*) AS statuses
+FROM statuses, (VALUES ('big'), ('data'), ('ai'), ('machine'), ('learning'), ('course')) AS kw(k)
+WHERE created_at IS NOT NULL AND regexp_matches(lower(text), '(^|[^\\p{{L}}\\p{{N}}_])' || k || '($|[^\\p{{L}}\\p{{N}}_])')
+GROUP BY ALL"""
+
+INGEST_FUNNEL_REPORT_SQL = f"""SELECT {_HOUR.format(c="received_at")} AS hour, count(*) AS landed,
+       count(*) FILTER (WHERE m) AS matched, count(*) FILTER (WHERE m AND t) AS tagged,
+       count(*) FILTER (WHERE m AND t AND ok) AS published,
+       count(*) FILTER (WHERE m AND t AND ok AND {_AUTHOR} = 'unknown') AS unknown_author
+FROM (SELECT *, coalesce({_TRACKED}, false) AS m, coalesce(len(hashtag_entities) > 0, false) AS t,
+             ({_REASON}) IS NULL AS ok FROM statuses)
+GROUP BY ALL"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = """SELECT id, count(*) AS deliveries, min(received_at) AS first_received,
+       max(received_at) AS last_received, count(*) - count(DISTINCT s) AS exact_copies
+FROM (SELECT id, received_at, statuses AS s FROM statuses)
+GROUP BY id HAVING count(*) > 1"""

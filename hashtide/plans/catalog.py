@@ -332,4 +332,21 @@ def reconcile_changelog_with_envelopes(spark: SparkSession, folder: str) -> Data
 
 
 # DuckDB SQL stating what some queries return, over views named after the tables.
-ORACLE_SQL: dict[str, str] = {}
+ORACLE_SQL: dict[str, str] = {
+    "track_filter": statuses.TRACK_FILTER_SQL,
+    "tagged_filter": statuses.TAGGED_FILTER_SQL,
+    "author_or_default": statuses.AUTHOR_OR_DEFAULT_SQL,
+    "to_epoch_millis": statuses.TO_EPOCH_MILLIS_SQL,
+    "hashtag_texts": statuses.HASHTAG_TEXTS_SQL,
+    "hashtags_or_empty": statuses.HASHTAGS_OR_EMPTY_SQL,
+    "status_source": statuses.STATUS_SOURCE_SQL,
+    "record_projection": statuses.RECORD_PROJECTION_SQL,
+    "required_fields": statuses.REQUIRED_FIELDS_SQL,
+    "status_hourly_hashtag_counts": statuses.STATUS_HOURLY_HASHTAG_COUNTS_SQL,
+    "end_to_end_hourly_counts": statuses.END_TO_END_HOURLY_COUNTS_SQL,
+    "arrival_delay_report": statuses.ARRIVAL_DELAY_REPORT_SQL,
+    "keyword_match_counts": statuses.KEYWORD_MATCH_COUNTS_SQL,
+    "ingest_funnel_report": statuses.INGEST_FUNNEL_REPORT_SQL,
+    "duplicate_delivery_report": statuses.DUPLICATE_DELIVERY_REPORT_SQL,
+    "split_frames": messages.SPLIT_FRAMES_SQL,
+}
