@@ -1,31 +1,83 @@
-"""Drop repeated deliveries of a status from the landed stream."""
+"""Drop repeated deliveries of a status from the landed stream.
+
+Per status id the state is the arrival time of the last kept delivery. A
+delivery is dropped when it arrives no more than ``repeat_window`` after
+that, and kept otherwise; exact copies arriving together keep one. The
+state times out on event time once the watermark passes the last kept
+arrival plus ``state_ttl``, so it is bounded by the ids seen in that span.
+"""
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# Workers may not have this package on their path; ship the state function by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+DEDUP_WATERMARK = "6 hours"
+REPEAT_WINDOW_US = 5 * 3600 * 1_000_000
+STATE_TTL_MS = 7 * 3600 * 1000
+
+OUTPUT_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("created_at", T.TimestampType()),
+        T.StructField("text", T.StringType()),
+    ]
+)
+STATE_SCHEMA = T.StructType([T.StructField("last_kept_us", T.LongType())])
+
 
-# Deliveries of one status further apart than this may both be kept.
-DEDUP_DELAY = "6 hours"
+def _first_deliveries(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.hasTimedOut:
+        state.remove()
+        return
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("arrival_us", kind="stable")
+    last = state.get[0] if state.exists else None
+    keep = []
+    for t in rows["arrival_us"].tolist():
+        if last is None or t - last > REPEAT_WINDOW_US:
+            keep.append(True)
+            last = t
+        else:
+            keep.append(False)
+    state.update((int(last),))
+    state.setTimeoutTimestamp(int(last // 1000) + STATE_TTL_MS)
+    kept = rows[keep]
+    if len(kept):
+        yield kept[["id", "received_at", "created_at", "text"]]
 
 
-def dedup_stream(statuses: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """First delivery of each status id within the watermark delay on ``received_at``.
+def dedup_stream(statuses: DataFrame, watermark: str = DEDUP_WATERMARK) -> DataFrame:
+    """First delivery of each status id, and any later one arriving more than five hours after it.
 
-    State per id lives until the watermark passes its first delivery plus
-    the delay, so state is bounded by the ids seen in that span.
+    Arrival is compared as epoch microseconds, independent of the session
+    time zone.
     """
     return (
-        statuses.withWatermark("received_at", delay)
-        .dropDuplicatesWithinWatermark(["id"])
-        .select("id", "received_at", "created_at", "text")
+        statuses.withWatermark("received_at", watermark)
+        .select("id", "received_at", "created_at", "text", F.unix_micros("received_at").alias("arrival_us"))
+        .groupBy("id")
+        .applyInPandasWithState(_first_deliveries, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     )
 
 
-def start_dedup_job(statuses: DataFrame, output_path: str, checkpoint_path: str, *, delay: str = DEDUP_DELAY, trigger: dict | None = None) -> StreamingQuery:
+def start_dedup_job(
+    statuses: DataFrame, output_path: str, checkpoint_path: str, *, watermark: str = DEDUP_WATERMARK, trigger: dict | None = None
+) -> StreamingQuery:
     """Write the deduplicated stream to a parquet folder (exactly once through the file sink log)."""
     return (
-        dedup_stream(statuses, delay)
+        dedup_stream(statuses, watermark)
         .writeStream.format("parquet")
         .option("path", output_path)
         .option("checkpointLocation", checkpoint_path)
