@@ -6,14 +6,19 @@ Unicode normalization and runs as an Arrow-batched UDF.
 
 from __future__ import annotations
 
+import sys
+
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hashtide.schemas import UNKNOWN_AUTHOR
 
+# Workers may not have this package on their path; ship the fold UDF by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Epoch milliseconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59.999Z,
 # the range a Spark timestamp can hold.
 MIN_EVENT_MS = -62_135_596_800_000
@@ -99,12 +104,26 @@ def count_json(hashtag: Column | str, window_start: Column | str, window_end: Co
 
 @F.arrow_udf(T.StringType())
 def _nfc_lower(tags: pa.Array) -> pa.Array:
-    return pc.utf8_lower(pc.utf8_normalize(tags, "NFC"))
+    import unicodedata
+
+    folded: dict[str, str] = {}
+    out = []
+    for t in tags.to_pylist():
+        if t is None:
+            out.append(None)
+            continue
+        f = folded.get(t)
+        if f is None:
+            f = folded[t] = unicodedata.normalize("NFC", t).lower()
+        out.append(f)
+    return pa.array(out, pa.string())
 
 
 def fold_tag(tag: Column | str) -> Column:
     """Fold a hashtag so case and Unicode form variants compare equal.
 
-    NFC normalization followed by Unicode lower-casing, on Arrow batches.
+    NFC normalization followed by Unicode lower-casing, on Arrow batches;
+    each distinct spelling in a batch is folded once. Callers aggregate by
+    raw spelling first, so the fold sees few rows.
     """
     return _nfc_lower(_col(tag))
