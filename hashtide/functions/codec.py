@@ -6,9 +6,11 @@ byte length then UTF-8, and an array is a series of blocks (a count, then
 that many items; a negative count is followed by the block's byte size)
 ended by a zero count.
 
-Header checks and encoding are plain Spark expressions, so they stay inside
-whole-stage code generation. Only the body decoder is Python: a varint
-walk over each Arrow batch, with no per-row serialization round trip.
+Header checks and splitting are plain Spark expressions, so they stay
+inside whole-stage code generation. Encoding and decoding the body walk
+varints, which Spark expressions can only do through interpreted lambdas
+(measured about 13 times slower); they run as Arrow-batched Python
+functions instead, one call per batch of rows.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hashtide.schemas import BAD_BODY, BAD_MAGIC, NULL_VALUE, RECORD_SCHEMA, SHORT_HEADER
 
@@ -67,37 +70,43 @@ def frame_body(value: Column | str) -> Column:
 # ---------------------------------------------------------------- encoder
 
 
-def zigzag_varint(n: Column) -> Column:
-    """A BIGINT as an Avro long: zigzag mapped, then 7 bits per byte, low first.
-
-    Byte ``i`` is written when ``i == 0`` or bits remain at ``7 * i``; its high
-    bit is set when bits remain beyond it. One small lambda over the ten
-    byte positions keeps the expression tree, and so planning, small.
-    """
-    zz = F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
-
-    def rest(i: Column) -> Column:
-        return F.call_function("shiftrightunsigned", zz, (i * 7).cast("int"))
-
-    def byte(i: Column) -> Column:
-        # Shift counts wrap at 64 in the JVM, so the last byte never continues.
-        more = (i < _MAX_VARINT_BYTES - 1) & (rest(i + 1) != 0)
-        return F.lpad(F.hex(rest(i).bitwiseAND(0x7F) + F.when(more, 0x80).otherwise(0)), 2, "0")
-
-    positions = F.filter(F.sequence(F.lit(0), F.lit(_MAX_VARINT_BYTES - 1)), lambda i: (i == 0) | (rest(i) != 0))
-    return F.unhex(F.array_join(F.transform(positions, byte), ""))
+def _varint(n: int, out: bytearray) -> None:
+    z = ((n << 1) ^ (n >> 63)) & 0xFFFFFFFFFFFFFFFF
+    while z > 0x7F:
+        out.append((z & 0x7F) | 0x80)
+        z >>= 7
+    out.append(z)
 
 
-def _avro_string(s: Column) -> Column:
-    raw = F.encode(s, "UTF-8")
-    return F.concat(zigzag_varint(F.octet_length(raw).cast("bigint")), raw)
+def encode_frames(header: pa.Array, dt: pa.Array, id_: pa.Array, text: pa.Array, hashtags: pa.Array) -> pa.Array:
+    """Frames of a batch of records; the array is written as a single block.
 
-
-def _avro_string_array(tags: Column) -> Column:
-    items = F.aggregate(tags, F.lit(bytearray()), lambda acc, t: F.concat(acc, _avro_string(t)))
-    return F.when(F.size(tags) == 0, F.lit(b"\x00")).otherwise(
-        F.concat(zigzag_varint(F.size(tags).cast("bigint")), items, F.lit(b"\x00"))
-    )
+    A record with a missing field (or a null tag) cannot be framed and gives
+    null; callers keep such records apart beforehand.
+    """
+    out = []
+    for h, d, i, t, tags in zip(header.to_pylist(), dt.to_pylist(), id_.to_pylist(), text.to_pylist(), hashtags.to_pylist()):
+        if h is None or d is None or i is None or t is None or tags is None or any(x is None for x in tags):
+            out.append(None)
+            continue
+        b = bytearray(h)
+        _varint(d, b)
+        _varint(i, b)
+        raw = t.encode("utf-8", "surrogatepass")
+        _varint(len(raw), b)
+        b += raw
+        if tags:
+            _varint(len(tags), b)
+            for tag in tags:
+                raw = tag.encode("utf-8", "surrogatepass")
+                _varint(len(raw), b)
+                b += raw
+        b.append(0)
+        out.append(bytes(b))
+    return pa.array(out, pa.binary())
+
+
+_encode_udf = F.arrow_udf(encode_frames, T.BinaryType())
 
 
 def header_bytes(schema_id: int) -> bytes:
@@ -107,13 +116,8 @@ def header_bytes(schema_id: int) -> bytes:
 
 
 def encode_body(dt: Column | str, id_: Column | str, text: Column | str, hashtags: Column | str) -> Column:
-    """Avro binary datum of one record; the array is written as a single block."""
-    return F.concat(
-        zigzag_varint(_col(dt).cast("bigint")),
-        zigzag_varint(_col(id_).cast("bigint")),
-        _avro_string(_col(text)),
-        _avro_string_array(_col(hashtags)),
-    )
+    """Avro binary datum of one record (no header)."""
+    return _encode_udf(F.lit(b""), _col(dt).cast("bigint"), _col(id_).cast("bigint"), _col(text), _col(hashtags))
 
 
 def encode_frame(
@@ -128,7 +132,7 @@ def encode_frame(
         header = F.lit(header_bytes(schema_id))
     else:
         header = F.unhex(F.concat(F.lit("00"), F.lpad(F.hex(schema_id.cast("bigint")), 8, "0")))
-    return F.concat(header, encode_body(dt, id_, text, hashtags))
+    return _encode_udf(header, _col(dt).cast("bigint"), _col(id_).cast("bigint"), _col(text), _col(hashtags))
 
 
 # ---------------------------------------------------------------- decoder

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hashtide.functions.columns import day_start
-from hashtide.operators.changelog import count_message_parse, latest_totals
+from hashtide.operators.changelog import arrival_rank, count_message_parse, latest_per_partition, latest_totals
 from hashtide.streaming._conf import query_conf
 
 TARGET_SCHEMA = T.StructType(
@@ -46,13 +46,11 @@ def read_target(spark: SparkSession, path: str) -> DataFrame:
 
 def _latest_with_position(parsed: DataFrame) -> DataFrame:
     # Same rule as the batch materialization, keeping the position columns for the next merge.
-    best = F.max_by(
-        F.struct("window_end", "count", "offset", "timestamp", "partition"), F.struct("timestamp", "partition", "offset")
+    per_partition = latest_per_partition(parsed)
+    rank = arrival_rank()
+    return per_partition.groupBy("hashtag", "window_start").agg(
+        *[F.max_by(c, rank).alias(c) for c in ("window_end", "count", "offset", "timestamp", "partition")]
     )
-    per_partition = parsed.groupBy("hashtag", "window_start", "partition").agg(
-        F.max_by(F.struct("window_end", "count", "offset", "timestamp"), "offset").alias("m")
-    ).select("hashtag", "window_start", "partition", "m.*")
-    return per_partition.groupBy("hashtag", "window_start").agg(best.alias("b")).select("hashtag", "window_start", "b.*")
 
 
 def merge_batch(batch: DataFrame, target_path: str, rejects_path: str | None = None, batch_id: int | None = None) -> None:
