@@ -22,7 +22,7 @@ from hashtide.functions.columns import (
     to_epoch_millis as _to_epoch_millis,
     to_event_time as _to_event_time,
 )
-from hashtide.operators import changelog, counts, graph, lateness, messages, sessions, sketches, statuses, topics
+from hashtide.operators import changelog, counts, forecast, graph, lateness, messages, sessions, sketches, statuses, suggest, topics, topics_model
 from hashtide.plans import jobs
 from hashtide.sources import tables
 
@@ -137,6 +137,10 @@ def keyword_match_counts(spark: SparkSession, folder: str) -> DataFrame:
     return statuses.keyword_match_counts(_statuses(spark, folder))
 
 
+def hashtag_suggester(spark: SparkSession, folder: str) -> DataFrame:
+    return suggest.hashtag_suggester(_statuses(spark, folder))
+
+
 def ingest_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
     return statuses.ingest_funnel_report(_statuses(spark, folder))
 
@@ -287,6 +291,14 @@ def approx_top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_top_hashtags(_envelopes(spark, folder))
 
 
+def hourly_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.seasonal_forecast(counts.hourly_hashtag_counts(_envelopes(spark, folder)))
+
+
+def hashtag_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return topics_model.hashtag_topic_clusters(_envelopes(spark, folder))
+
+
 def author_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.author_sessions(_envelopes(spark, folder))
 
