@@ -28,20 +28,22 @@ def query_conf(spark: SparkSession, settings: dict[str, str | None]):
                 spark.conf.set(k, v)
 
 
-def stream_settings(state_partitions: int | None = None) -> dict[str, str | None]:
+def stream_settings(state_partitions: int | None = None, no_data_batches: bool = False) -> dict[str, str | None]:
     """Settings shared by the stateful queries of this package.
 
     * Late rows are judged against the watermark of the current batch
       (the largest event time of all earlier batches minus the delay),
       not the one before it.
-    * No empty batches are run just to advance the watermark, so every
-      batch id corresponds to input that arrived.
+    * Unless ``no_data_batches`` is set, no empty batches are run just to
+      advance the watermark, so every batch id corresponds to input that
+      arrived. Append mode needs them to emit windows the last watermark
+      closed.
     * ``state_partitions`` fixes the number of state store partitions; it is
       kept in the checkpoint, so size it for the largest expected load.
     """
     settings: dict[str, str | None] = {
         "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(no_data_batches).lower(),
     }
     if state_partitions is not None:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)

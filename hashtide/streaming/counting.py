@@ -111,7 +111,11 @@ def start_append_count(
     trigger: dict | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Append-mode variant: each window's final count once the watermark closes it."""
+    """Append-mode variant: each window's final count once the watermark closes it.
+
+    Batches without input still run when the watermark moves, so the
+    windows closed by the last input are emitted too.
+    """
     counts = hashtag_count_stream(envelopes, window, delay)
     writer = (
         counts.writeStream.outputMode("append")
@@ -119,5 +123,5 @@ def start_append_count(
         .foreachBatch(folder_per_batch_writer(output_path))
         .trigger(**(trigger or {"availableNow": True}))
     )
-    with query_conf(envelopes.sparkSession, stream_settings(state_partitions)):
+    with query_conf(envelopes.sparkSession, stream_settings(state_partitions, no_data_batches=True)):
         return writer.start()

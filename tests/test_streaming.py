@@ -86,6 +86,25 @@ def test_restart_resumes_from_checkpoint(spark, workdir):
         assert got.get(b, set()) == want, b
 
 
+def test_append_mode_emits_closed_windows_once(spark, workdir):
+    from hashtide.streaming.counting import start_append_count
+
+    batches = [_envelope_batch(spark, rows, b) for b, (rows, _) in enumerate(WATERMARK_CASE)]
+    land(batches, f"{workdir}/in")
+    stream = read_envelopes(spark, f"{workdir}/in", stream=True, options={"maxFilesPerTrigger": "1"})
+    _run(start_append_count(stream, f"{workdir}/out", f"{workdir}/ck", state_partitions=2))
+    rows = spark.read.schema("window_start timestamp, hashtag string, count bigint").parquet(f"{workdir}/out").collect()
+    got = sorted((r.window_start.astimezone(timezone.utc).hour, r.hashtag, r["count"]) for r in rows)
+    # The untagged 23:00 row never moves the watermark: the last one is 16:20 - 90 min = 14:50,
+    # so only the 13:00 window is final.
+    assert got == [(13, "a", 1)]
+    env = batches[0]
+    for b in batches[1:]:
+        env = env.unionByName(b)
+    want = sorted((r.window_start.astimezone(timezone.utc).hour, r.hashtag, r["count"]) for r in lateness.expected_final_counts(env, closed_only=True).collect())
+    assert got == want
+
+
 def test_lateness_analysis_matches_walkthrough(spark):
     env = None
     for b, (rows, _) in enumerate(WATERMARK_CASE):
