@@ -3,20 +3,23 @@
 The target is a parquet table partitioned by the UTC day of the window.
 Each micro-batch is reduced to its latest message per key, merged with
 the stored rows of only the days it touches, and those days are replaced
-through dynamic partition overwrite. Keeping the larger offset is
+through dynamic partition overwrite. Unusable messages are skipped and
+counted per batch in ``rejects_path``. Keeping the larger offset is
 idempotent, so replaying a batch changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hashtide.functions.columns import day_start
 from hashtide.operators.changelog import arrival_rank, count_message_parse, latest_per_partition, latest_totals
+from hashtide.schemas import BAD_JSON, NULL_VALUE
 from hashtide.streaming._conf import query_conf
+from hashtide.streaming.sinks import write_small_json
 
 TARGET_SCHEMA = T.StructType(
     [
@@ -53,30 +56,45 @@ def _latest_with_position(parsed: DataFrame) -> DataFrame:
     )
 
 
-def merge_batch(batch: DataFrame, target_path: str, rejects_path: str | None = None, batch_id: int | None = None) -> None:
-    """Merge one batch of raw count messages into the target table."""
-    spark = batch.sparkSession
-    parsed = count_message_parse(batch).persist()
+def _remove_own(spark: SparkSession, path: str) -> None:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def merge_batch(parsed_batch: DataFrame, target_path: str, rejects_path: str | None = None, batch_id: int | None = None) -> None:
+    """Merge one batch of parsed count messages (``count_message_parse`` output) into the target table.
+
+    Three jobs per batch: the days the batch touches, the merged rows of
+    those days written to a staging folder (so the target is not read while
+    it is replaced), and the dynamic overwrite of those days. Unusable
+    messages are counted during the first job and reported per batch.
+    """
+    spark = parsed_batch.sparkSession
+    rejects = Observation("rejects")
+    parsed = parsed_batch.observe(
+        rejects,
+        F.count(F.when(F.col("error") == NULL_VALUE, 1)).alias(NULL_VALUE),
+        F.count(F.when(F.col("error") == BAD_JSON, 1)).alias(BAD_JSON),
+    )
+    incoming = _latest_with_position(parsed).withColumn("day", day_start("window_start")).persist()
     try:
-        if rejects_path is not None and batch_id is not None:
-            parsed.where("error IS NOT NULL").select("partition", "offset", "key", "error").write.mode("overwrite").parquet(
-                f"{rejects_path.rstrip('/')}/batch={batch_id}"
-            )
-        usable = parsed.where("error IS NULL")
-        incoming = _latest_with_position(usable).withColumn("day", day_start("window_start"))
         days = [r.day for r in incoming.select("day").distinct().collect()]
+        if rejects_path is not None and batch_id is not None:
+            counts = {k: int(v) for k, v in rejects.get.items()}
+            write_small_json(spark, f"{rejects_path.rstrip('/')}/batch-{batch_id:012d}.json", [{"batch_id": batch_id, **counts}])
         if not days:
             return
         stored = read_target(spark, target_path).where(F.col("day").isin(days))
         merged = _latest_with_position(stored.drop("day").unionByName(incoming.drop("day"))).withColumn(
             "day", day_start("window_start")
         )
-        # Materialize before replacing the days it was read from.
-        merged = merged.checkpoint()
+        staging = f"{target_path.rstrip('/')}_staging/batch={batch_id if batch_id is not None else 'adhoc'}"
+        merged.select(*[f.name for f in TARGET_SCHEMA]).write.mode("overwrite").parquet(staging)
         with query_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-            merged.select(*[f.name for f in TARGET_SCHEMA]).write.mode("overwrite").partitionBy("day").parquet(target_path)
+            spark.read.schema(TARGET_SCHEMA).parquet(staging).write.mode("overwrite").partitionBy("day").parquet(target_path)
+        _remove_own(spark, staging)
     finally:
-        parsed.unpersist()
+        incoming.unpersist()
 
 
 def start_merge_job(
@@ -87,12 +105,14 @@ def start_merge_job(
     rejects_path: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Stream count messages and upsert every micro-batch into ``target_path``."""
-    spark = messages.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    """Stream count messages and upsert every micro-batch into ``target_path``.
+
+    Parsing is part of the streaming plan, built once when the query is
+    defined rather than in every micro-batch.
+    """
     return (
-        messages.writeStream.option("checkpointLocation", checkpoint_path)
+        count_message_parse(messages)
+        .writeStream.option("checkpointLocation", checkpoint_path)
         .foreachBatch(lambda df, bid: merge_batch(df, target_path, rejects_path, bid))
         .trigger(**(trigger or {"availableNow": True}))
         .start()
