@@ -162,7 +162,7 @@ def frame_round_trip(envelopes: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over a view named ``envelopes``) for the header check.
+# DuckDB SQL (over a view named ``envelopes``) stating the header check.
 SPLIT_FRAMES_SQL = """SELECT "partition", "offset",
        CASE WHEN err IS NULL THEN CAST(('0x' || substr(hex(value), 3, 8)) AS BIGINT) END AS schema_id,
        CASE WHEN err IS NULL THEN CAST(octet_length(value) - 5 AS INTEGER) END AS body_length, err AS error

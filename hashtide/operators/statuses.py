@@ -215,7 +215,7 @@ def ingest_funnel_report(statuses: DataFrame, keywords: Iterable[str] = DEFAULT_
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over a view named ``statuses``) stating what the
+# DuckDB SQL (over a view named ``statuses``) stating what the
 # status queries return; tests compare the Spark queries with it.
 
 _KEYWORD_RE = r"(^|[^\p{L}\p{N}_])(big|data|ai|machine|learning|course)($|[^\p{L}\p{N}_])"

@@ -1,4 +1,4 @@
-"""Queries with a reference SQL statement agree with DuckDB over the same tables."""
+"""Queries with a DuckDB statement of their result agree with it over the same tables."""
 
 import os
 
