@@ -40,17 +40,39 @@ def _occurrences_by_batch(envelopes: DataFrame) -> DataFrame:
     return occ.withColumn("batch_start", hour_start("timestamp")).join(schedule, "batch_start")
 
 
-def watermarks(envelopes: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
-    """Per batch: ``watermark_ms`` in effect (null before any occurrence) and ``max_ms`` seen in it."""
-    per_batch = _occurrences_by_batch(envelopes).groupBy("batch").agg(F.max("dt").alias("max_ms"))
-    schedule = batch_schedule(envelopes)
+def _groups(envelopes: DataFrame) -> DataFrame:
+    """Occurrences per (batch, hour window, hashtag), with the largest event time among them.
+
+    Every report below starts from this one aggregate; where a plan uses it
+    twice, Spark reuses its shuffle, so the topic is decoded once.
+    """
+    start = F.col("dt") - F.pmod(F.col("dt"), F.lit(HOUR_MS))
+    return _occurrences_by_batch(envelopes).groupBy("batch", start.alias("start_ms"), "hashtag").agg(
+        F.count(F.lit(1)).alias("n"), F.max("dt").alias("max_ms")
+    )
+
+
+def _marks(groups: DataFrame, schedule: DataFrame, delay_ms: int) -> DataFrame:
+    per_batch = groups.groupBy("batch").agg(F.max("max_ms").alias("max_ms"))
     earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        schedule.join(per_batch, "batch", "left")
-        .withColumn("watermark_ms", F.max("max_ms").over(earlier) - F.lit(delay_ms))
+    return schedule.join(per_batch, "batch", "left").withColumn(
+        "watermark_ms", F.max("max_ms").over(earlier) - F.lit(delay_ms)
     )
 
 
+def watermarks(envelopes: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
+    """Per batch: ``watermark_ms`` in effect (null before any occurrence) and ``max_ms`` seen in it."""
+    return _marks(_groups(envelopes), batch_schedule(envelopes), delay_ms)
+
+
+def judged_groups(envelopes: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
+    """Occurrence counts per (batch, window, hashtag) with the batch's watermark and whether they are kept."""
+    groups = _groups(envelopes)
+    marks = F.broadcast(_marks(groups, batch_schedule(envelopes), delay_ms).select("batch", "watermark_ms"))
+    kept = F.col("watermark_ms").isNull() | (F.col("start_ms") + F.lit(HOUR_MS) > F.col("watermark_ms"))
+    return groups.join(marks, "batch").withColumn("kept", kept)
+
+
 def judged_occurrences(envelopes: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
     """Every occurrence with its batch, window start, watermark and whether it is kept."""
     marks = F.broadcast(watermarks(envelopes, delay_ms).select("batch", "watermark_ms"))
@@ -71,8 +93,8 @@ def watermark_trace(envelopes: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame
 
 def late_arrival_report(envelopes: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
     """Per batch: occurrences kept and dropped as late (zeros for batches without any)."""
-    judged = judged_occurrences(envelopes, delay_ms).groupBy("batch").agg(
-        F.count(F.when(F.col("kept"), 1)).alias("kept"), F.count(F.when(~F.col("kept"), 1)).alias("dropped")
+    judged = judged_groups(envelopes, delay_ms).groupBy("batch").agg(
+        F.sum(F.when(F.col("kept"), F.col("n"))).alias("kept"), F.sum(F.when(~F.col("kept"), F.col("n"))).alias("dropped")
     )
     zero = F.lit(0).cast("bigint")
     return batch_schedule(envelopes).join(judged, "batch", "left").select(
@@ -88,19 +110,10 @@ def watermark_late_data(envelopes: DataFrame, delay_ms: int = DELAY_MS) -> DataF
     )
 
 
-def _kept_per_batch(envelopes: DataFrame, delay_ms: int) -> DataFrame:
-    return (
-        judged_occurrences(envelopes, delay_ms)
-        .where(F.col("kept"))
-        .groupBy("batch", "start_ms", "hashtag")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-
-
 def expected_changelog(envelopes: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
     """Rows an update-mode count emits: per batch, the new total of each group it touched."""
     running = Window.partitionBy("start_ms", "hashtag").orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
-    return _kept_per_batch(envelopes, delay_ms).select(
+    return judged_groups(envelopes, delay_ms).where(F.col("kept")).select(
         "batch", to_event_time("start_ms").alias("window_start"), to_event_time(F.col("start_ms") + F.lit(HOUR_MS)).alias("window_end"),
         "hashtag", F.sum("n").over(running).alias("count"),
     )
@@ -112,9 +125,10 @@ def expected_final_counts(envelopes: DataFrame, delay_ms: int = DELAY_MS, closed
     With ``closed_only`` only windows the final watermark has closed are
     returned, as an append-mode count emits them.
     """
-    kept = _kept_per_batch(envelopes, delay_ms).groupBy("start_ms", "hashtag").agg(F.sum("n").alias("count"))
+    judged = judged_groups(envelopes, delay_ms)
+    kept = judged.where(F.col("kept")).groupBy("start_ms", "hashtag").agg(F.sum("n").alias("count"))
     if closed_only:
-        final_mark = judged_occurrences(envelopes, delay_ms).agg(F.max("dt").alias("m"))
+        final_mark = judged.agg(F.max("max_ms").alias("m"))
         kept = kept.where(F.col("start_ms") + F.lit(HOUR_MS) <= final_mark.scalar() - F.lit(delay_ms))
     return kept.select(
         to_event_time("start_ms").alias("window_start"), to_event_time(F.col("start_ms") + F.lit(HOUR_MS)).alias("window_end"),
