@@ -9,9 +9,9 @@ Three steps follow from this:
 1. *Index and probe.* Blocks are indexed by hash, and the hashes of every
    rolling block-sized window probe them. A block is an anchor if its words
    occur anywhere else.
-2. *Extend.* Around each anchor, all windows that contain it are compared by a
-   64-bit hash of their words, and those that start earlier elsewhere are found.
-   Overlapping ones join to maximal exact repeats.
+2. *Extend.* Windows whose blocks are all anchors are compared by a 64-bit hash
+   of their words, and those that start earlier elsewhere are found. Overlapping
+   ones join to maximal exact repeats.
 3. *Cut.* Words covered by a repeat are removed from the text.
 
 Rolling hashes are the bulk of the data (one per word). They travel as sorted,
@@ -31,38 +31,44 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hashtide.llm.wordarrays import WordHasher, find_words, utf8_buffer
+from hashtide.llm.wordarrays import WordHasher, bounded_batches, find_words, utf8_buffer
 
 WINDOW = 20
 # Words whose hashes are sorted and packed together.
 PACK_WORDS = 1 << 22
+# Bits of a probe within its hash range. Few enough that sorted probes lie close together and pack
+# into two bytes; a false anchor only means that a few windows are compared in vain.
+PROBE_BITS = 30
 
 _PROBES = "bucket int, probes binary, block_hash binary, block_doc binary, block_no binary, known binary"
 
 
 def _slices(batches: Iterator[pa.RecordBatch], hasher: WordHasher):
     """Word hashes of each batch: ``(batch, data, starts, ends, first, words)``."""
-    for batch in batches:
+    for batch in bounded_batches(batches, "text"):
         data, offsets = utf8_buffer(batch.column("text"))
         starts, ends, first = find_words(data, offsets)
         yield batch, data, starts, ends, first, hasher.words(data, starts, ends)
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Sorted 32-bit numbers as the four byte planes of their differences, which compress well."""
-    steps = np.diff(values, prepend=np.uint32(0))
-    return steps.view(np.uint8).reshape(-1, 4).T.tobytes()
+def _planes(values: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, then their second bytes, and so on: zeros then compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _numbers(planes: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.array(np.frombuffer(planes, np.uint8).reshape(size, -1).T, order="C").view(kind).ravel()
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(4, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint32).ravel(), dtype=np.uint32)
+def _block(window: int) -> int:
+    return (window + 1) // 2
 
 
 def _probe(window: int, buckets: int):
-    block = window // 2
+    block = _block(window)
     width = -(-(1 << 64) // buckets)  # each bucket owns one range of hashes
-    scale = np.uint64(max(1, -(-width // (1 << 32))))
+    scale = np.uint64(max(1, -(-width // (1 << PROBE_BITS))))
 
     def packed(rolling: list, hashes: list, docs: list, numbers: list) -> pa.RecordBatch:
         every = np.sort(np.concatenate(rolling))
@@ -80,10 +86,9 @@ def _probe(window: int, buckets: int):
         for b, low in enumerate(lows):
             p, q = slice(cut[b], cut[b + 1]), slice(cut_blocks[b], cut_blocks[b + 1])
             if p.stop > p.start:
-                rows.append((
-                    b, _pack(((distinct[p] - low) // scale).astype(np.uint32)), ((h[q] - low) // scale).astype(np.uint32).tobytes(),
-                    doc[q].tobytes(), no[q].astype(np.int32).tobytes(), known[q].tobytes(),
-                ))
+                steps = np.diff(((distinct[p] - low) // scale).astype(np.uint32), prepend=np.uint32(0))
+                marks = ((h[q] - low) // scale).astype(np.uint32)
+                rows.append((b, *map(_planes, (steps, marks, doc[q], no[q].astype(np.int32), known[q]))))
         kinds = [pa.int32(), *[pa.binary()] * 5]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], [f.split()[0] for f in _PROBES.split(", ")])
 
@@ -116,23 +121,22 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in batch.to_pylist():
             held.setdefault(row["bucket"], []).append(row)
     for rows in held.values():
-        every = np.sort(np.concatenate([_unpack(r["probes"]) for r in rows]))
+        every = np.sort(np.concatenate([np.cumsum(_numbers(r["probes"], np.uint32), dtype=np.uint32) for r in rows]))
         shared = np.unique(every[1:][every[1:] == every[:-1]])
         for r in rows:
-            h = np.frombuffer(r["block_hash"], np.uint32)
-            hit = np.frombuffer(r["known"], bool).copy()
+            h, hit = _numbers(r["block_hash"], np.uint32), _numbers(r["known"], bool)
             if len(shared):
                 hit |= shared[np.minimum(np.searchsorted(shared, h), len(shared) - 1)] == h
             if hit.any():
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.frombuffer(r["block_doc"], np.int64)[hit]), pa.array(np.frombuffer(r["block_no"], np.int32)[hit])],
+                    [pa.array(_numbers(r["block_doc"], np.int64)[hit]), pa.array(_numbers(r["block_no"], np.int32)[hit])],
                     ["doc_id", "block"],
                 )
 
 
 def _extend(window: int):
-    """Windows around anchors: the first of each kind in a task's batch, and those known to come later."""
-    block = window // 2
+    """Windows of anchors only: the first of each kind in a task's batch, and those known to come later."""
+    block = _block(window)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -140,14 +144,17 @@ def _extend(window: int):
             rolling = hasher.windows(words, window)
             anchors = batch.column("anchors")
             text = np.repeat(np.arange(len(batch)), np.diff(anchors.offsets.to_numpy()))
-            at = first[text] + anchors.flatten().to_numpy().astype(np.int64) * block
-            wanted = np.zeros(len(rolling) + window, bool)
-            for back in range(window - block + 1):
-                inside = (at - back >= first[text]) & (at - back + window <= first[text + 1])
-                wanted[at[inside] - back] = True
-            at = np.flatnonzero(wanted[: len(rolling)])
-            text = np.searchsorted(first, at, "right") - 1
-            h, ids, place = rolling[at].view(np.int64), batch.column("doc_id").to_numpy()[text], (at - first[text]).astype(np.int32)
+            inside = np.zeros(len(words) + 1, np.int32)
+            inside[1 + (first[text] + anchors.flatten().to_numpy().astype(np.int64) * block)[:, None] + np.arange(block)] = 1
+            inside = np.cumsum(inside, dtype=np.int32)
+            text = np.repeat(np.arange(len(batch), dtype=np.int32), np.diff(first))[: len(rolling)]
+            at = np.flatnonzero(np.arange(window, len(rolling) + window) <= first[1:][text])
+            text = text[at]
+            place = at - first[text]
+            low, high = -(-place // block) * block, (place + window) // block * block
+            some = inside[first[text] + high] - inside[first[text] + low] == high - low
+            at, text, place = at[some], text[some], place[some].astype(np.int32)
+            h, ids = rolling[at].view(np.int64), batch.column("doc_id").to_numpy()[text]
             order = np.lexsort((place, ids, h))
             h, ids, place = h[order], ids[order], place[order]
             later = np.zeros(len(h), bool)
@@ -161,7 +168,7 @@ def _extend(window: int):
 
 def _cut(window: int, keep_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded_batches(batches, "text"):
             data, offsets = utf8_buffer(batch.column("text"))
             starts, ends, first = find_words(data, offsets)
             repeats = batch.column("repeats")
@@ -193,8 +200,8 @@ def _cut(window: int, keep_text: bool):
 
 def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """``(doc_id, start)`` of every window of words that also starts earlier in the corpus."""
-    if window < 2 or window % 2:
-        raise ValueError("the window must be an even number of words")
+    if window < 2:
+        raise ValueError("a window needs two words or more")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probes = texts.mapInArrow(_probe(window, buckets), _PROBES)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 
 # Bytes hashed at a time; bounds the working memory whatever the texts' length.
 SLICE_BYTES = 1 << 22
@@ -31,6 +32,18 @@ def utf8_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def bounded_batches(batches, column: str, size: int = 1 << 24):
+    """The same rows in batches whose texts take ``size`` bytes or less, or hold one text."""
+    for batch in batches:
+        ends = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < len(batch):
+            before = ends[at - 1] if at else 0
+            stop = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
+            yield batch.slice(at, stop - at)
+            at = stop
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(starts, ends, first)``: byte spans of all words, and the index of each text's first word."""
     blank = (data == 32) | ((data >= 9) & (data <= 13))

@@ -50,7 +50,8 @@ def test_passages_at_any_offset(spark):
         rows.append((doc, " ".join(words)))
     frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     check(frame)
-    check(frame, window=4)
+    for window in (2, 3, 4, 7, 11):
+        check(frame, window)
 
 
 def test_odd_rows(odd_documents, no_documents):
