@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashtide.checkpoints import stored
+from hashtide.llm.wordarrays import bounded_batches
 
 MAX_EDITS = 2
 # Shorter lines only repeat by being equal: a few edits would make different ones alike.
@@ -31,94 +32,65 @@ MIN_NEAR_CHARS = 20
 BASE = 0x9E3779B97F4A7C15
 
 
-def placements(length: int, edits: int) -> list[tuple[int, int, int, int]]:
-    """``(target length, segment, start, size)``: substrings with which a line of ``length`` probes the index.
+def segment_spans(lengths: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.ndarray, bool]]:
+    """``(target length, segment, start, size, probe)`` for lines of the given lengths, one kind of span at a time.
 
-    Targets are the lengths from ``length - edits`` to ``length``. A segment
+    The first ``edits + 1`` spans are a line's own segments, the longer ones
+    last. The others probe the index of lines up to ``edits`` shorter: a segment
     can only have moved as far as edits before it and edits after it allow.
     """
-    out = []
-    for target in range(max(length - edits, edits + 1), length + 1):
-        gap = length - target
-        for i, (start, size) in enumerate(segments(target, edits)):
-            low = max(start - i, start + gap - (edits - i), 0)
-            high = min(start + i, start + gap + (edits - i), length - size)
-            out += [(target, i, at, size) for at in range(low, high + 1)]
-    return out
-
-
-def segments(length: int, edits: int) -> list[tuple[int, int]]:
-    """``(start, size)`` of the ``edits + 1`` segments of a line, the longer ones last."""
     parts = edits + 1
-    small, longer = divmod(length, parts)
-    out, at = [], 0
-    for i in range(parts):
-        size = small + (i >= parts - longer)
-        out.append((at, size))
-        at += size
-    return out
+    for gap in (None, *range(parts)):
+        target = lengths - (gap or 0)
+        small, longer = np.divmod(target, parts)
+        for i in range(parts):
+            start, size = i * small + np.maximum(0, i - parts + longer), small + (i >= parts - longer)
+            if gap is None:
+                yield target, i, start, size, False
+                continue
+            for move in range(max(-i, gap - (edits - i)), min(i, gap + (edits - i)) + 1):
+                yield target, i, start + move, size, True
 
 
 def _signatures(edits: int, min_chars: int):
-    def keys(codes: np.ndarray, starts: np.ndarray, length: int, up: np.ndarray, down: np.ndarray, plan: list) -> np.ndarray:
-        """Hashes of the planned substrings of all lines of one length, one row per line."""
-        grid = codes[starts[:, None] + np.arange(length)]
-        sums = np.zeros((len(starts), length + 1), np.uint64)
-        np.cumsum((grid + np.uint64(7)) * up[:length], axis=1, out=sums[:, 1:])
-        out = np.empty((len(starts), len(plan)), np.uint64)
-        for k, (target, i, at, size) in enumerate(plan):
-            h = (sums[:, at + size] - sums[:, at]) * down[at]
-            h ^= h >> np.uint64(31)
-            h = (h + np.uint64(target * 64 + i)) * np.uint64(0xD6E8FEB86659FD93)
-            out[:, k] = h ^ (h >> np.uint64(32))
-        return out
-
-    def digest(codes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-        """Parity of how often character pairs of each of 64 kinds occur; one edit changes four bits at most."""
-        grid = codes[starts[:, None] + np.arange(length)]
-        pairs = (grid[:, :-1] * np.uint64(BASE) + grid[:, 1:]) * np.uint64(0xD6E8FEB86659FD93)
-        return np.bitwise_xor.reduce(np.uint64(1) << (pairs >> np.uint64(58)), axis=1)
+    mixer = np.uint64(0xD6E8FEB86659FD93)
+
+    def signed(lines: list[str], marks: np.ndarray, scales: dict) -> pa.RecordBatch:
+        codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+        if len(scales.get("up", ())) < len(codes):
+            n = 1 << (len(codes) - 1).bit_length()
+            for name, base in (("up", BASE), ("down", pow(BASE, -1, 1 << 64))):
+                scales[name] = np.full(n, base, np.uint64)
+                scales[name][0] = 1
+                np.cumprod(scales[name], out=scales[name])
+        lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+        starts = np.cumsum(lengths) - lengths
+        # Parity of how often character pairs of each of 64 kinds occur; one edit changes four bits at most.
+        pairs = codes * np.uint64(BASE)
+        pairs[:-1] += codes[1:]
+        pairs = np.uint64(1) << ((pairs * mixer) >> np.uint64(58))
+        pairs[starts + lengths - 1] = 0
+        pairs = np.bitwise_xor.reduceat(pairs, starts).view(np.int64)
+        sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum((codes + np.uint64(7)) * scales["up"][: len(codes)], out=sums[1:])
+        keys, probe = [], []
+        for target, i, start, size, probing in segment_spans(lengths, edits):
+            at = starts + start
+            h = (sums[at + size] - sums[at]) * scales["down"][at]
+            h = ((h ^ (h >> np.uint64(31))) + (target * 64 + i).astype(np.uint64)) * mixer
+            keys.append((h ^ (h >> np.uint64(32))).view(np.int64))
+            probe.append(np.full(len(lines), probing))
+        columns = [np.concatenate(keys), np.concatenate(probe), np.tile(marks, len(keys)), np.tile(pairs, len(keys))]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["segment", "probe", "line", "pairs"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers = {}
-
-        def scales(length: int) -> tuple[np.ndarray, np.ndarray]:
-            if len(powers.get("up", ())) < length:
-                n = 1 << (length - 1).bit_length()
-                for name, base in (("up", BASE), ("down", pow(BASE, -1, 1 << 64))):
-                    row = np.full(n, base, np.uint64)
-                    row[0] = 1
-                    powers[name] = np.cumprod(row, dtype=np.uint64)
-            return powers["up"], powers["down"]
-
+        scales: dict[str, np.ndarray] = {}
         for batch in batches:
             # Equal lines once per batch.
             marks, first = np.unique(batch.column("line").to_numpy(), return_index=True)
-            lines = batch.column("text").take(pa.array(first)).to_pylist()
-            codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-            lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-            starts = np.cumsum(lengths) - lengths
-            order = np.argsort(lengths, kind="stable")
-            for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(order) else ():
-                length = int(lengths[group[0]])
-                if length < min_chars:
-                    continue
-                up, down = scales(length)
-                index = [(length, i, at, size) for i, (at, size) in enumerate(segments(length, edits))]
-                probes = placements(length, edits)
-                step = max(1, (1 << 20) // length)
-                for some in (group[i : i + step] for i in range(0, len(group), step)):
-                    h = keys(codes, starts[some], length, up, down, index + probes)
-                    n = h.shape[1]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(h.ravel().view(np.int64)),
-                            pa.array(np.tile(np.arange(n) >= len(index), len(some))),
-                            pa.array(np.repeat(marks[some], n)),
-                            pa.array(np.repeat(digest(codes, starts[some], length).view(np.int64), n)),
-                        ],
-                        ["segment", "probe", "line", "pairs"],
-                    )
+            once = pa.RecordBatch.from_arrays([batch.column("text").take(pa.array(first)), pa.array(marks)], ["text", "line"])
+            for some in bounded_batches([once], "text", 1 << 21):
+                yield signed(some.column("text").to_pylist(), some.column("line").to_numpy(), scales)
 
     return run
 
@@ -137,7 +109,7 @@ def within_edits(left: list[str], right: list[str], edits: int) -> np.ndarray:
     width = int(max(n.max(), m.max()))
 
     def grid(strings: list[str], lengths: np.ndarray, before: int, after: int, blank: int) -> np.ndarray:
-        out = np.full((len(strings), before + width + after), blank, np.int64)
+        out = np.full((len(strings), before + width + after), blank, np.int32)
         codes = np.frombuffer("".join(strings).encode("utf-32-le", "surrogatepass"), np.uint32)
         out[np.repeat(np.arange(len(strings)), lengths), before + np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)] = codes
         return out
@@ -176,11 +148,13 @@ def _verify(edits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = batch.column("left").to_pylist(), batch.column("right").to_pylist()
-            order = np.argsort(np.fromiter(map(len, left), np.int64, len(left)), kind="stable")
+            lengths = np.fromiter(map(len, left), np.int64, len(left)) + edits
+            order = np.argsort(lengths, kind="stable")
             near = np.zeros(len(left), bool)
             at = 0
             while at < len(order):  # pairs of similar length together, fewer of them if they are long
-                some = order[at : at + max(1, (1 << 21) // (len(left[order[min(at + 255, len(order) - 1)]]) + 1))][:4096]
+                cells = lengths[order[at : at + 4096]] * np.arange(1, min(4096, len(order) - at) + 1)
+                some = order[at : at + max(1, int(np.searchsorted(cells, 1 << 21)))]
                 near[some] = within_edits([left[i] for i in some], [right[i] for i in some], edits)
                 at += len(some)
             yield batch.filter(pa.array(near)).select(["a", "b"])
@@ -196,12 +170,16 @@ def corpus_lines(documents: DataFrame) -> DataFrame:
 
 def near_line_pairs(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_NEAR_CHARS) -> DataFrame:
     """Pairs ``(a, b)`` of hashes of different lines within ``edits`` edits, each pair once."""
+    if min_chars < (edits + 1) ** 2:
+        raise ValueError("lines must be long enough for their segments to outlast the edits")
     marks = lines.where(F.length("text") >= min_chars).select("text", "line").mapInArrow(
         _signatures(edits, min_chars), "segment long, probe boolean, line long, pairs long"
     )
-    index = marks.where("not probe").select("segment", F.col("line").alias("a"), F.col("pairs").alias("pairs_a"))
-    probes = marks.where("probe").select("segment", F.col("line").alias("b"), F.col("pairs").alias("pairs_b"))
-    near = F.expr(f"a <> b and bit_count(pairs_a ^ pairs_b) <= {4 * edits}")
+    # Both sides of the join are the same rows, so they are made and shuffled once; which of them index
+    # and which probe is told in the join.
+    index = marks.select("segment", F.col("line").alias("a"), F.col("pairs").alias("pairs_a"), F.col("probe").alias("probe_a"))
+    probes = marks.select("segment", F.col("line").alias("b"), F.col("pairs").alias("pairs_b"), F.col("probe").alias("probe_b"))
+    near = F.expr(f"probe_a < probe_b and a <> b and bit_count(pairs_a ^ pairs_b) <= {4 * edits}")
     met = index.join(probes, "segment").where(near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     met = stored(met, "line-pairs")
     wanted = stored(met.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "lines-met")
