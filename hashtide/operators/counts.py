@@ -168,7 +168,7 @@ def hashtag_first_seen(envelopes: DataFrame) -> DataFrame:
     """Per hashtag: earliest event time, earliest broker arrival, total occurrences."""
     occ = occurrences(envelopes, "timestamp")
     return occ.groupBy("hashtag").agg(
-        to_event_time(F.min("dt")).alias("first_event"),
+        F.min(to_event_time("dt")).alias("first_event"),
         F.min("timestamp").alias("first_arrival"),
         F.count(F.lit(1)).alias("occurrences"),
     )
@@ -177,17 +177,12 @@ def hashtag_first_seen(envelopes: DataFrame) -> DataFrame:
 def hashtag_hour_over_hour(hourly: DataFrame) -> DataFrame:
     """Each hourly count beside the same tag's count one hour earlier (0 if absent).
 
-    A left join of the hourly table with itself shifted by one hour; both
-    sides come from one aggregate, so Spark reuses its exchange.
+    A window over each tag's hours looks back exactly one hour; it holds one
+    row per hour of the archive, and the topic is decoded once.
     """
-    prev = hourly.select(
-        "hashtag",
-        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_start"),
-        F.col("count").alias("previous"),
-    )
-    joined = hourly.join(prev, ["hashtag", "window_start"], "left")
-    previous = F.coalesce(F.col("previous"), F.lit(0).cast("bigint"))
-    return joined.select(
+    hour_before = Window.partitionBy("hashtag").orderBy(F.unix_seconds("window_start")).rangeBetween(-3600, -3600)
+    previous = F.coalesce(F.max("count").over(hour_before), F.lit(0).cast("bigint"))
+    return hourly.select(
         "window_start",
         "hashtag",
         "count",

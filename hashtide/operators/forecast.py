@@ -11,9 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hashtide.operators.counts import occurrences, windowed_counts
 from hashtide.schemas import DAY_MS, HOUR_MS
 
 
+def plausible_hourly_counts(envelopes: DataFrame) -> DataFrame:
+    """Hourly counts without posts dated over a day after they arrived, which would move the forecast."""
+    seen = occurrences(envelopes, "timestamp").where(F.col("dt") <= F.unix_millis("timestamp") + F.lit(DAY_MS))
+    return windowed_counts(seen.select("dt", "hashtag"), HOUR_MS)
+
+
 def busiest_hashtags(hourly: DataFrame, top: int) -> DataFrame:
     """The ``top`` tags by total occurrences (a top-k report; ties broken by tag)."""
     totals = hourly.groupBy("hashtag").agg(F.sum("count").alias("total"))

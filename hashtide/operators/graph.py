@@ -11,21 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hashtide.checkpoints import checkpoint_root
+from hashtide.operators.components import connected_components
 from hashtide.operators.messages import decoded_records
 
 # Rounds between lineage cuts in the iterative algorithms.
 CHECKPOINT_EVERY = 8
 
 
-def _require_checkpoint_dir(df: DataFrame) -> None:
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running iterative graph jobs")
-        sc.setCheckpointDir(configured)
-
-
 def tag_set_counts(envelopes: DataFrame) -> DataFrame:
     """Distinct tag sets of records (sorted, two or more tags) with how many records hold each.
 
@@ -75,33 +68,16 @@ def _undirected(edges: DataFrame) -> DataFrame:
 def hashtag_components(cooccurrence: DataFrame, min_records: int = 5) -> DataFrame:
     """Connected components of the graph of pairs seen together in ``min_records`` or more records.
 
-    Min-label propagation: every tag starts as its own label and repeatedly
-    takes the smallest label among itself and its neighbours, until no label
-    changes. The label is then the smallest tag of the component.
+    Long chains of tags settle in few rounds (see ``connected_components``).
+    A component is named by its smallest tag.
     """
-    edges = _undirected(cooccurrence.where(F.col("records") >= min_records)).select("src", "dst")
-    _require_checkpoint_dir(edges)
-    edges = edges.checkpoint()
-    labels = edges.groupBy(F.col("src").alias("tag")).agg(F.least(F.col("src"), F.min("dst")).alias("label")).checkpoint()
-    rounds = 0
-    while True:
-        offered = edges.join(labels.withColumnRenamed("tag", "src"), "src").groupBy(F.col("dst").alias("tag")).agg(
-            F.min("label").alias("offer")
-        )
-        updated = labels.join(offered, "tag", "left").select(
-            "tag", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("moved")
-        )
-        rounds += 1
-        updated = updated.checkpoint()
-        if updated.where(F.col("moved")).isEmpty():
-            labels = updated.select("tag", "label")
-            break
-        labels = updated.select("tag", "label")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(F.col("tag").alias("hashtag"), F.col("label").alias("component"), "size")
+    edges = cooccurrence.where(F.col("records") >= min_records).select(F.col("tag_a").alias("a"), F.col("tag_b").alias("b"))
+    labels = connected_components(edges)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("hashtag"), "component", "size")
 
 
-def hashtag_rank(cooccurrence: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_rounds: int = 1000) -> DataFrame:
+def hashtag_rank(cooccurrence: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Weighted PageRank of tags on the undirected co-occurrence graph.
 
     ``r(v) = (1-d)/n + d * sum_u r(u) w(u,v) / W(u)``, iterated from the
@@ -110,8 +86,8 @@ def hashtag_rank(cooccurrence: DataFrame, damping: float = 0.85, tolerance: floa
     Convergence is checked, and lineage cut, every ``CHECKPOINT_EVERY``
     rounds; the stop test compares the last two rounds.
     """
-    edges = _undirected(cooccurrence)
-    _require_checkpoint_dir(edges)
+    checkpoint_root(cooccurrence.sparkSession)
+    edges = _undirected(cooccurrence.checkpoint())
     out_weight = edges.groupBy("src").agg(F.sum("records").alias("w_out"))
     transitions = (
         edges.join(out_weight, "src").select("src", "dst", (F.col("records") / F.col("w_out")).alias("p")).checkpoint()
@@ -129,14 +105,11 @@ def hashtag_rank(cooccurrence: DataFrame, damping: float = 0.85, tolerance: floa
         )
         return flow.select("tag", (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("rank"))
 
-    rounds = 0
-    while rounds < max_rounds:
+    while True:  # each round shrinks the change by the damping factor, so this ends
         for _ in range(CHECKPOINT_EVERY - 1):
             ranks = step(ranks)
-            rounds += 1
         previous = ranks.checkpoint()
         ranks = step(previous).checkpoint()
-        rounds += 1
         change = previous.join(ranks.withColumnRenamed("rank", "new"), "tag").agg(
             F.max(F.abs(F.col("new") - F.col("rank"))).alias("d")
         ).first()["d"]

@@ -22,8 +22,6 @@ from hashtide.operators.counts import occurrences
 from hashtide.schemas import HOUR_MS
 
 DELAY_MS = 90 * 60 * 1000
-# Upper bound on the batch summary that is broadcast: ~100 years of hours.
-MAX_BATCHES = 1_000_000
 
 
 def batch_schedule(envelopes: DataFrame, arrival: str = "timestamp") -> DataFrame:
@@ -36,7 +34,8 @@ def batch_schedule(envelopes: DataFrame, arrival: str = "timestamp") -> DataFram
 
 def _occurrences_by_batch(envelopes: DataFrame) -> DataFrame:
     occ = occurrences(envelopes, "partition", "offset", "timestamp").where(to_event_time("dt").isNotNull())
-    schedule = F.broadcast(batch_schedule(envelopes).limit(MAX_BATCHES))
+    # One row per hour in which the broker received something: a century of them is a few megabytes.
+    schedule = F.broadcast(batch_schedule(envelopes))
     return occ.withColumn("batch_start", hour_start("timestamp")).join(schedule, "batch_start")
 
 

@@ -1,11 +1,9 @@
 """Author activity sessions: runs of posts with gaps under a threshold.
 
 A hot author can hold a large share of all posts, so sessions are not found
-with one window over each author. Events are split into (author, time
-slice) groups; gaps inside a slice come from a window over that slice, and
-the gap at a slice's first event comes from the last event of the author's
-previous non-empty slice, found on the much smaller per-slice summary.
-Session numbers are prefix sums of session starts, again over the summary.
+with a window over posts. Posts are first summed per author and time slice. A
+slice is no longer than the gap that ends a session, so it lies within one
+session, and sessions are runs of slices on the much smaller summary.
 """
 
 from __future__ import annotations
@@ -13,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hashtide.functions.columns import to_event_time
 from hashtide.operators.messages import decoded_records
 
 SESSION_GAP_MS = 30 * 60 * 1000
@@ -26,35 +25,27 @@ def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS, slice_ms: int =
     An event joins the current session when it follows the previous event
     by less than ``gap_ms``; ``end_ms`` is the last event plus ``gap_ms``.
     """
-    ev = events.select("author", "t_ms", F.floor(F.col("t_ms") / slice_ms).alias("slice"))
-    in_slice = Window.partitionBy("author", "slice").orderBy("t_ms")
-    ev = ev.withColumn("prev", F.lag("t_ms").over(in_slice)).withColumn("nth", F.row_number().over(in_slice))
-
-    summary = ev.groupBy("author", "slice").agg(F.max("t_ms").alias("last_ms"))
-    by_slice = Window.partitionBy("author").orderBy("slice")
-    summary = summary.withColumn("prev_slice_last", F.lag("last_ms").over(by_slice))
-
-    ev = ev.join(summary.select("author", "slice", "prev_slice_last"), ["author", "slice"])
-    prev = F.when(F.col("nth") == 1, F.col("prev_slice_last")).otherwise(F.col("prev"))
-    ev = ev.withColumn("starts", (prev.isNull() | (F.col("t_ms") - prev >= gap_ms)).cast("int"))
-
-    in_slice_run = Window.partitionBy("author", "slice").orderBy("t_ms", "nth").rowsBetween(Window.unboundedPreceding, 0)
-    ev = ev.withColumn("local_no", F.sum("starts").over(in_slice_run))
-    starts = ev.groupBy("author", "slice").agg(F.sum("starts").alias("n_starts"))
-    before = Window.partitionBy("author").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.withColumn("offset_no", F.coalesce(F.sum("n_starts").over(before), F.lit(0)))
-
-    numbered = ev.join(starts.select("author", "slice", "offset_no"), ["author", "slice"]).select(
-        "author", "t_ms", (F.col("offset_no") + F.col("local_no")).alias("session_no")
+    if slice_ms > gap_ms:
+        raise ValueError("a slice must not be longer than the gap between sessions")
+    slices = events.groupBy("author", F.floor(F.col("t_ms") / slice_ms).alias("slice")).agg(
+        F.min("t_ms").alias("first_ms"), F.max("t_ms").alias("last_ms"), F.count(F.lit(1)).alias("n")
     )
-    return numbered.groupBy("author", "session_no").agg(
-        F.min("t_ms").alias("start_ms"), (F.max("t_ms") + F.lit(gap_ms)).alias("end_ms"), F.count(F.lit(1)).alias("records")
+    by_time = Window.partitionBy("author").orderBy("slice")
+    gap = F.col("first_ms") - F.lag("last_ms").over(by_time)
+    slices = slices.withColumn("starts", F.coalesce((gap >= gap_ms).cast("int"), F.lit(1)))
+    slices = slices.withColumn("session_no", F.sum("starts").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+    return slices.groupBy("author", "session_no").agg(
+        F.min("first_ms").alias("start_ms"), (F.max("last_ms") + F.lit(gap_ms)).alias("end_ms"), F.sum("n").alias("records")
     )
 
 
 def author_sessions(envelopes: DataFrame, gap_ms: int = SESSION_GAP_MS, slice_ms: int = SLICE_MS) -> DataFrame:
-    """Sessions of each non-null author over decodable messages, by event time."""
-    events = decoded_records(envelopes).where(F.col("author").isNotNull()).select("author", F.col("dt").alias("t_ms"))
+    """Sessions of each non-null author over decodable messages, by event time.
+
+    Records whose ``dt`` is no valid instant (outside years 1-9999) are left out.
+    """
+    valid = F.col("author").isNotNull() & to_event_time("dt").isNotNull()
+    events = decoded_records(envelopes).where(valid).select("author", F.col("dt").alias("t_ms"))
     s = sessionize(events, gap_ms, slice_ms)
     return s.select(
         "author",

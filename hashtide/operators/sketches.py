@@ -17,13 +17,18 @@ from hashtide.operators.counts import occurrences
 HLL_LG_K = 12
 
 
+def _counted(value: str):
+    """The value with a mark in front, since sketches pass over empty strings; null stays null."""
+    return F.concat(F.lit("="), F.col(value))
+
+
 def approx_distinct_authors_per_hashtag(envelopes: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct non-null authors per (UTC day of event time, hashtag)."""
     occ = occurrences(envelopes, "author").select(to_event_time("dt").alias("t"), "hashtag", "author")
     return (
         occ.where(F.col("t").isNotNull())
         .groupBy(day_start("t").alias("day"), "hashtag")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("author", lg_k)).alias("authors_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(_counted("author"), lg_k)).alias("authors_est"))
     )
 
 
@@ -33,7 +38,7 @@ def approx_distinct_hashtags_per_hour(envelopes: DataFrame, lg_k: int = HLL_LG_K
     return (
         occ.where(F.col("t").isNotNull())
         .groupBy(window_floor("t", 3_600_000_000).alias("window_start"))
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("hashtag", lg_k)).alias("tags_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(_counted("hashtag"), lg_k)).alias("tags_est"))
     )
 
 
@@ -41,12 +46,11 @@ def approx_top_hashtags(envelopes: DataFrame, support: float = 0.0015) -> DataFr
     """Heavy-hitter hashtags: every tag holding at least ``support`` of all occurrences.
 
     Counts are summed per tag with a map-side partial aggregate (memory per
-    task is bounded; the shuffle spills), and the threshold is a scalar
-    subquery over the same occurrences. With the default support of 0.15%
+    task is bounded; the shuffle spills), and the total for the threshold is
+    a scalar subquery over the same sums, so the topic is decoded once. With the default support of 0.15%
     every tag at or above 0.2% is reported and none below 0.1%; reported
     counts are exact.
     """
-    occ = occurrences(envelopes)
-    per_tag = occ.groupBy("hashtag").agg(F.count(F.lit(1)).alias("est_count"))
-    total = occ.agg(F.count(F.lit(1)).alias("n"))
+    per_tag = occurrences(envelopes).groupBy("hashtag").agg(F.count(F.lit(1)).alias("est_count"))
+    total = per_tag.agg(F.sum("est_count").alias("n"))
     return per_tag.where(F.col("est_count") >= F.lit(support) * total.scalar())

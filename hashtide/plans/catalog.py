@@ -292,7 +292,7 @@ def approx_top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return forecast.seasonal_forecast(counts.hourly_hashtag_counts(_envelopes(spark, folder)))
+    return forecast.seasonal_forecast(forecast.plausible_hourly_counts(_envelopes(spark, folder)))
 
 
 def hashtag_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:

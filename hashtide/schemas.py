@@ -69,23 +69,6 @@ TRACK_TERM_SCHEMA = T.StructType(
     ]
 )
 
-# JSON payload of one count message.
-COUNT_PAYLOAD_SCHEMA = T.StructType(
-    [
-        T.StructField("hashtag", T.StringType()),
-        T.StructField(
-            "window",
-            T.StructType(
-                [
-                    T.StructField("start", T.StringType()),
-                    T.StructField("end", T.StringType()),
-                ]
-            ),
-        ),
-        T.StructField("count", T.StringType()),
-    ]
-)
-
 # Error codes of undecodable messages, in the order they are checked.
 NULL_VALUE = "null_value"
 SHORT_HEADER = "short_header"

@@ -1,11 +1,11 @@
 """Upsert the output changelog into a table keyed by (hashtag, window_start).
 
-The target is a parquet table partitioned by the UTC day of the window.
-Each micro-batch is reduced to its latest message per key, merged with
-the stored rows of only the days it touches, and those days are replaced
-through dynamic partition overwrite. Unusable messages are skipped and
-counted per batch in ``rejects_path``. Keeping the larger offset is
-idempotent, so replaying a batch changes nothing.
+Each micro-batch is reduced to its latest message per key and written to a
+folder of its own, in one job. The table is the latest row per key over all
+folders. A replayed batch replaces its folder and nothing else is ever
+rewritten, so a crash at any point loses no stored total. Unusable messages
+are skipped and counted per batch in ``rejects_path``. To shorten reads after
+a long run, write ``read_target`` to a new folder and start from there.
 """
 
 from __future__ import annotations
@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from hashtide.functions.columns import day_start
 from hashtide.operators.changelog import arrival_rank, count_message_parse, latest_per_partition, latest_totals
 from hashtide.schemas import BAD_JSON, NULL_VALUE
-from hashtide.streaming._conf import query_conf
+from hashtide.streaming.counting import batch_folder
 from hashtide.streaming.sinks import write_small_json
 
 TARGET_SCHEMA = T.StructType(
@@ -30,7 +29,6 @@ TARGET_SCHEMA = T.StructType(
         T.StructField("offset", T.LongType()),
         T.StructField("timestamp", T.TimestampType()),
         T.StructField("partition", T.IntegerType()),
-        T.StructField("day", T.DateType()),
     ]
 )
 
@@ -44,7 +42,7 @@ def read_target(spark: SparkSession, path: str) -> DataFrame:
     """The merged table: one row per (hashtag, window_start) with the latest total."""
     if not _exists(spark, path):
         return spark.createDataFrame([], TARGET_SCHEMA)
-    return spark.read.schema(TARGET_SCHEMA).parquet(path)
+    return _latest_with_position(spark.read.schema(TARGET_SCHEMA).parquet(path).select(*TARGET_SCHEMA.names))
 
 
 def _latest_with_position(parsed: DataFrame) -> DataFrame:
@@ -56,45 +54,23 @@ def _latest_with_position(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
-
-
-def merge_batch(parsed_batch: DataFrame, target_path: str, rejects_path: str | None = None, batch_id: int | None = None) -> None:
-    """Merge one batch of parsed count messages (``count_message_parse`` output) into the target table.
+def merge_batch(parsed_batch: DataFrame, target_path: str, rejects_path: str | None = None, batch_id: int = 0) -> None:
+    """Add one batch of parsed count messages (``count_message_parse`` output) to the target table.
 
-    Three jobs per batch: the days the batch touches, the merged rows of
-    those days written to a staging folder (so the target is not read while
-    it is replaced), and the dynamic overwrite of those days. Unusable
-    messages are counted during the first job and reported per batch.
+    Unusable messages are counted during the write and reported per batch.
     """
-    spark = parsed_batch.sparkSession
     rejects = Observation("rejects")
     parsed = parsed_batch.observe(
         rejects,
         F.count(F.when(F.col("error") == NULL_VALUE, 1)).alias(NULL_VALUE),
         F.count(F.when(F.col("error") == BAD_JSON, 1)).alias(BAD_JSON),
     )
-    incoming = _latest_with_position(parsed).withColumn("day", day_start("window_start")).persist()
-    try:
-        days = [r.day for r in incoming.select("day").distinct().collect()]
-        if rejects_path is not None and batch_id is not None:
-            counts = {k: int(v) for k, v in rejects.get.items()}
-            write_small_json(spark, f"{rejects_path.rstrip('/')}/batch-{batch_id:012d}.json", [{"batch_id": batch_id, **counts}])
-        if not days:
-            return
-        stored = read_target(spark, target_path).where(F.col("day").isin(days))
-        merged = _latest_with_position(stored.drop("day").unionByName(incoming.drop("day"))).withColumn(
-            "day", day_start("window_start")
-        )
-        staging = f"{target_path.rstrip('/')}_staging/batch={batch_id if batch_id is not None else 'adhoc'}"
-        merged.select(*[f.name for f in TARGET_SCHEMA]).write.mode("overwrite").parquet(staging)
-        with query_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-            spark.read.schema(TARGET_SCHEMA).parquet(staging).write.mode("overwrite").partitionBy("day").parquet(target_path)
-        _remove_own(spark, staging)
-    finally:
-        incoming.unpersist()
+    latest = _latest_with_position(parsed).select(*TARGET_SCHEMA.names)
+    latest.write.mode("overwrite").parquet(batch_folder(target_path, batch_id))
+    if rejects_path is not None:
+        counts = {k: int(v) for k, v in rejects.get.items()}
+        path = f"{rejects_path.rstrip('/')}/batch-{batch_id:012d}.json"
+        write_small_json(parsed_batch.sparkSession, path, [{"batch_id": batch_id, **counts}])
 
 
 def start_merge_job(

@@ -94,7 +94,7 @@ class FanOut:
                     sink(batch, batch_id)
                 except Exception as exc:  # a failing sink must not stop the others
                     log.warning("sink %s failed on batch %d: %s", name, batch_id, exc)
-                    failed.append((name, batch_id, str(exc)[:500]))
+                    failed.append((name, batch_id, str(exc)))
             self.failures.extend(failed)
             if failed and self.failure_log:
                 records = [{"sink": n, "batch_id": b, "error": e} for n, b, e in failed]
