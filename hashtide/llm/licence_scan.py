@@ -92,7 +92,7 @@ def known_sentences(text: Column) -> Column:
     read on their own where it does not; numbering such as "1." is skipped.
     """
     lines = F.split(text, r"\r?\n")
-    ends = r"(?<=[.;:!?])[ \t]+"
+    ends = r"(?<=[.;:!?])\s+|\n\s*"
     wrapped = F.split(F.regexp_replace(text, r"[ \t]*\r?\n[ \t/*#>-]*(?=[^\s])", " "), ends)
     single = F.flatten(F.transform(lines, lambda line: F.split(line, ends)))
     table = F.create_map(*[F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (form, name)])
