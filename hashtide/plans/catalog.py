@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hashtide.checkpoints import scratch_path, stored
 from hashtide.functions.columns import (
     author_or_default as _author,
     count_json as _count_json,
@@ -22,9 +23,10 @@ from hashtide.functions.columns import (
     to_epoch_millis as _to_epoch_millis,
     to_event_time as _to_event_time,
 )
-from hashtide.operators import changelog, counts, forecast, graph, lateness, messages, sessions, sketches, statuses, suggest, topics, topics_model
+from hashtide.operators import changelog, counts, forecast, graph, lateness, messages, repair, sessions, sketches, statuses, suggest, topics, topics_model
 from hashtide.plans import jobs
 from hashtide.sources import tables
+from hashtide.streaming.sinks import write_keyed_topic
 
 
 def _path(folder: str, name: str) -> str:
@@ -336,6 +338,18 @@ def changelog_regressions(spark: SparkSession, folder: str) -> DataFrame:
     return changelog.changelog_regressions(_count_messages(spark, folder))
 
 
+def publish_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return repair.publish_loss_audit(ingest_job(spark, folder), _envelopes(spark, folder))
+
+
+def republish_corrected_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrections, after writing them as count messages to a topic folder."""
+    corrections = stored(repair.corrected_counts(_envelopes(spark, folder), _count_messages(spark, folder)), "corrections")
+    messages = corrections.select(F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"))
+    write_keyed_topic(messages, scratch_path(spark, "corrected-counts"), partitions=6)
+    return corrections
+
+
 def reconcile_changelog_with_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     return changelog.reconcile(
         changelog.latest_counts(_count_messages(spark, folder)), counts.hourly_hashtag_counts(_envelopes(spark, folder))
