@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute
 
 # Bytes hashed at a time; bounds the working memory whatever the texts' length.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 # Odd multipliers of the polynomial hashes (of bytes in a word, of words in a window).
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93
@@ -32,7 +32,7 @@ def utf8_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def bounded_batches(batches, column: str, size: int = 1 << 24):
+def bounded_batches(batches, column: str, size: int = 1 << 23):
     """The same rows in batches whose texts take ``size`` bytes or less, or hold one text."""
     for batch in batches:
         ends = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
