@@ -56,7 +56,7 @@ SENTENCES = {
     "gpl-free": [
         "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     ],
-}
+}
 # Runs of identifiers and the licence they mean. Longer runs win.
 RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),

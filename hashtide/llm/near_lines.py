@@ -230,4 +230,4 @@ def remove_repeated_lines(documents: DataFrame, edits: int = MAX_EDITS, min_char
         "n_lines": F.coalesce(F.size(F.filter(lines, lambda line: line.rlike(r"[^ \t\x0B\f\r]"))), F.lit(0)).cast("long"),
         "n_removed": F.coalesce(F.size("_gone"), F.lit(0)).cast("long"),
         "text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
-    }).drop("_id", "_gone")
+    }).drop("_id", "_gone")

@@ -81,7 +81,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         )
         .select("doc_id", "lang", "source", "c.*", "n_symbols", "n_dup_lines", "n_lines")
         .withColumn("base_failed", F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"))
-    )
+    )
 
 
 def _chi_square_tail(x: float, freedom: int) -> float:
@@ -180,7 +180,7 @@ def judge_quality(documents: DataFrame, core_share: float = CORE_SHARE, tail: fl
         "symbols": F.sqrt(ratio("n_symbols", "word_chars")),
         "lines": F.sqrt(ratio("n_dup_lines", "n_lines")),
         "phrases": F.sqrt(ratio("n_repeat_words", "n_words")),
-    })
+    })
     counts = stored(counts, "text-statistics")
     fitted = fit_cohorts(counts.where("not base_failed").select("cohort", *STATS), core_share)
     bound = _chi_square_bound(tail, len(STATS))
@@ -188,7 +188,7 @@ def judge_quality(documents: DataFrame, core_share: float = CORE_SHARE, tail: fl
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= bound)).alias("kept"), "distance",
-    )
+    )
 
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:

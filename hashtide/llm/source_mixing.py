@@ -66,7 +66,7 @@ def exponent_for_repeats(shares: DataFrame, limit: float) -> float:
 def mix_sources(
     documents: DataFrame, entropy: float | None = None, max_repeats: float | None = MAX_REPEATS,
     budget: int | None = None, seed: int = 0, blocks: int = BLOCKS,
-) -> DataFrame:
+) -> DataFrame:
     """The reading plan: one row per use of a document.
 
     ``documents`` needs ``doc_id``, ``source`` and ``text``. With both targets
@@ -77,7 +77,7 @@ def mix_sources(
     ``at`` in [0, 1): reading in that order meets the weights in every stretch.
     A null source is a source of its own; texts without words carry no weight
     and appear as often as their block does.
-    """
+    """
     rows = documents.select("doc_id", F.to_json(F.struct("source")).alias("pool"), "source", count_words("text").cast("long").alias("tokens"))
     rows = stored(rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(blocks)).cast("int")), "mixing-rows")
     return rows.join(_plan(rows, entropy, max_repeats, budget, seed, blocks), ["pool", "block"]).select(

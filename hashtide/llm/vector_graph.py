@@ -182,7 +182,7 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 def nearest_vectors(
     embeddings: DataFrame, query_filter: str, count: int = 20, shard_rows: int = SHARD_ROWS,
     degree: int = DEGREE, beam: int = BEAM, relax: float = RELAX,
-) -> DataFrame:
+) -> DataFrame:
     """The ``count`` vectors of largest inner product for each row that meets ``query_filter``.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the exact
@@ -190,7 +190,7 @@ def nearest_vectors(
     is not its own neighbour. Rows with a null, zero, incomplete or non-finite
     vector take no part. All vectors must have the same length. The search is
     approximate; a wider ``beam`` finds more.
-    """
+    """
     vectors = stored(usable_vectors(embeddings), "vectors")
     # Of equal vectors, only the first few ids can be among the nearest.
     copies = Window.partitionBy("embedding").orderBy("vec_id")

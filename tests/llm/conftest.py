@@ -4,7 +4,7 @@ import pytest
 ODD_TEXTS = [
     None, "", "   \n\t ", "one", "a b c d e", "a b c d e", "Über Straße 東京 🙂 \x1c x y", "line\n\nline\nline ", "\x0b\x0cfeed \r\n end",
     " ".join(f"w{i % 37}" for i in range(3000)), "same same same " * 40, "same same same " * 40,
-]
+]
 
 
 @pytest.fixture()
