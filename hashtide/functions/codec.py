@@ -8,14 +8,15 @@ ended by a zero count.
 
 Header checks and splitting are plain Spark expressions, so they stay
 inside whole-stage code generation. Encoding and decoding the body walk
-varints, which Spark expressions can only do through interpreted lambdas
-(measured about 13 times slower); they run as Arrow-batched Python
+varints, which Spark expressions can only do through slow interpreted
+lambdas; they run as Arrow-batched Python
 functions instead, one call per batch of rows.
 """
 
 from __future__ import annotations
 
 import sys
+from functools import cache
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -159,17 +160,20 @@ def _read_long(buf: bytes, pos: int, end: int) -> tuple[int, int]:
     raise _Truncated
 
 
-def _read_string(buf: bytes, pos: int, end: int) -> tuple[str, int]:
+def _read_string(buf: bytes, pos: int, end: int, wanted: bool) -> tuple[str | None, int]:
     size, pos = _read_long(buf, pos, end)
     if size < 0 or pos + size > end:
         raise _Truncated
-    return buf[pos : pos + size].decode("utf-8", "replace"), pos + size
+    text = buf[pos : pos + size].decode("utf-8", "replace") if wanted else None
+    return text, pos + size
 
 
-def _decode_one(buf: bytes, start: int, end: int):
-    dt, pos = _read_long(buf, start, end)
+def _decode_one(buf: bytes, want_text: bool, want_tags: bool):
+    """``(dt, id, text, hashtags)`` of a datum; every length is checked, unwanted strings are skipped over."""
+    end = len(buf)
+    dt, pos = _read_long(buf, 0, end)
     id_, pos = _read_long(buf, pos, end)
-    text, pos = _read_string(buf, pos, end)
+    text, pos = _read_string(buf, pos, end, want_text)
     tags = []
     while True:
         count, pos = _read_long(buf, pos, end)
@@ -179,70 +183,53 @@ def _decode_one(buf: bytes, start: int, end: int):
             count = -count
             _, pos = _read_long(buf, pos, end)
         for _ in range(count):
-            tag, pos = _read_string(buf, pos, end)
+            tag, pos = _read_string(buf, pos, end, want_tags)
             tags.append(tag)
     return dt, id_, text, tags
 
 
-_DECODED = pa.struct(
-    [
-        pa.field("dt", pa.int64()),
-        pa.field("id", pa.int64()),
-        pa.field("text", pa.string()),
-        pa.field("hashtags", pa.list_(pa.string())),
-    ]
-)
-
-
-def decode_bodies(bodies: pa.Array) -> pa.Array:
-    """Decode a batch of frame bodies; null bodies and broken ones give null."""
-    if isinstance(bodies, pa.ChunkedArray):
-        bodies = bodies.combine_chunks()
-    bodies = bodies.cast(pa.large_binary()) if pa.types.is_binary(bodies.type) else bodies
-    dts, ids, texts, tags, valid = [], [], [], [], []
-    for item in bodies:
-        buf = item.as_py()
-        rec = None
+_ARROW_TYPES = {"dt": pa.int64(), "id": pa.int64(), "text": pa.string(), "hashtags": pa.list_(pa.string())}
+RECORD_FIELDS = tuple(_ARROW_TYPES)
+
+
+def decode_bodies(bodies: pa.Array, fields: tuple[str, ...] = RECORD_FIELDS) -> pa.Array:
+    """Decode a batch of frame bodies to structs of ``fields``; null bodies and broken ones give null."""
+    missing = (None,) * len(RECORD_FIELDS)
+    want_text, want_tags = "text" in fields, "hashtags" in fields
+    records, broken = [], []
+    for buf in bodies.to_pylist():
+        record = None
         if buf is not None:
             try:
-                rec = _decode_one(buf, 0, len(buf))
+                record = _decode_one(buf, want_text, want_tags)
             except _Truncated:
-                rec = None
-        if rec is None:
-            dts.append(None)
-            ids.append(None)
-            texts.append(None)
-            tags.append(None)
-            valid.append(False)
-        else:
-            dts.append(rec[0])
-            ids.append(rec[1])
-            texts.append(rec[2])
-            tags.append(rec[3])
-            valid.append(True)
-    mask = pa.array([not v for v in valid], pa.bool_())
+                pass
+        records.append(record or missing)
+        broken.append(record is None)
+    columns = dict(zip(RECORD_FIELDS, zip(*records))) if records else dict.fromkeys(RECORD_FIELDS, ())
     return pa.StructArray.from_arrays(
-        [
-            pa.array(dts, pa.int64()),
-            pa.array(ids, pa.int64()),
-            pa.array(texts, pa.string()),
-            pa.array(tags, pa.list_(pa.string())),
-        ],
-        fields=list(_DECODED),
-        mask=mask,
+        [pa.array(columns[f], _ARROW_TYPES[f]) for f in fields],
+        fields=[pa.field(f, _ARROW_TYPES[f]) for f in fields],
+        mask=pa.array(broken, pa.bool_()),
     )
 
 
-_decode_udf = F.arrow_udf(decode_bodies, RECORD_SCHEMA).asNondeterministic()
+@cache
+def _decoder(fields: tuple[str, ...]):
+    def decode(bodies: pa.Array) -> pa.Array:
+        return decode_bodies(bodies, fields)
+
+    return F.arrow_udf(decode, T.StructType([RECORD_SCHEMA[f] for f in fields])).asNondeterministic()
 
 
-def decode_body(body: Column | str) -> Column:
-    """Struct ``(dt, id, text, hashtags)`` of a frame body, null when undecodable.
+def decode_body(body: Column | str, fields: tuple[str, ...] = RECORD_FIELDS) -> Column:
+    """Struct of the named record fields of a frame body, null when undecodable.
 
-    Marked nondeterministic so the optimizer evaluates it once per row
-    instead of once per extracted field.
+    Name only the fields a query reads: the others are checked but never
+    turned into values or sent back to the JVM. Marked nondeterministic so
+    the optimizer evaluates it once per row instead of once per extracted field.
     """
-    return _decode_udf(_col(body))
+    return _decoder(tuple(fields))(_col(body))
 
 
 def decode_error(value: Column | str, record: Column | str) -> Column:

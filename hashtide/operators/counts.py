@@ -28,13 +28,14 @@ def occurrences(envelopes: DataFrame, *extra: str) -> DataFrame:
     """
     envelope_cols = [c for c in extra if c in envelopes.columns and c != "key"]
     record_cols = [c for c in extra if c not in envelope_cols]
-    recs = decoded_records(envelopes, *envelope_cols)
+    fields = ("dt", *[c for c in record_cols if c != "author"], "hashtags")
+    recs = decoded_records(envelopes, *envelope_cols, fields=fields)
     return recs.select(*envelope_cols, *record_cols, "dt", F.explode("hashtags").alias("hashtag"))
 
 
 def explode_hashtags(envelopes: DataFrame) -> DataFrame:
     """Per hashtag element: its 0-based position, the record's event time and the tag."""
-    recs = decoded_records(envelopes, "partition", "offset")
+    recs = decoded_records(envelopes, "partition", "offset", fields=("dt", "hashtags"))
     return recs.select(
         "partition", "offset", to_event_time("dt").alias("event_time"), F.posexplode("hashtags").alias("pos", "hashtag")
     ).select("partition", "offset", "pos", "event_time", "hashtag")
@@ -191,6 +192,34 @@ def hashtag_hour_over_hour(hourly: DataFrame) -> DataFrame:
     )
 
 
+def hashtag_burst_detection(hourly: DataFrame, hours: int = 24, deviations: int = 3, min_count: int = 5) -> DataFrame:
+    """Hours in which a tag is used far more than in the ``hours`` before.
+
+    A burst has at least ``min_count`` uses and more than the trailing mean
+    plus ``deviations`` standard deviations; hours without the tag count as
+    zero. The comparison is made in whole numbers, multiplied out by
+    ``hours``, so an exact tie is never a burst by rounding.
+    """
+    before = Window.partitionBy("hashtag").orderBy(F.unix_seconds("window_start")).rangeBetween(-3600 * hours, -3600)
+    whole = "decimal(19,0)"
+    count = F.col("count").cast(whole)
+    zero = F.lit(0).cast("decimal(38,0)")
+    h = hourly.select(
+        "window_start", "hashtag", "count",
+        F.coalesce(F.sum(count).over(before), zero).cast(whole).alias("total"),
+        F.coalesce(F.sum(count * count).over(before), zero).alias("squares"),
+    )
+    excess = (count * hours - F.col("total")).cast(whole)
+    spread = F.col("squares") * hours - F.col("total") * F.col("total")
+    return h.where((F.col("count") >= min_count) & (excess > 0) & (excess * excess > spread * deviations**2)).select(
+        "window_start",
+        "hashtag",
+        "count",
+        (F.col("total").cast("double") / hours).alias("trailing_mean"),
+        (F.sqrt(spread.cast("double")) / hours).alias("trailing_stddev"),
+    )
+
+
 def top_hashtags_per_hour(hourly: DataFrame, k: int = 10) -> DataFrame:
     """The k most frequent tags of each hour, ties sharing a rank (so possibly more than k)."""
     by_count = Window.partitionBy("window_start").orderBy(F.col("count").desc())

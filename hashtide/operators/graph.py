@@ -27,7 +27,7 @@ def tag_set_counts(envelopes: DataFrame) -> DataFrame:
     """
     tags = F.array_sort(F.array_distinct("hashtags"))
     return (
-        decoded_records(envelopes)
+        decoded_records(envelopes, fields=("hashtags",))
         .select(tags.alias("tags"))
         .where(F.size("tags") >= 2)
         .groupBy("tags")
@@ -38,23 +38,14 @@ def tag_set_counts(envelopes: DataFrame) -> DataFrame:
 def hashtag_cooccurrence(envelopes: DataFrame) -> DataFrame:
     """Records holding each unordered pair of distinct tags, ``tag_a < tag_b`` in byte order.
 
-    Pairs are formed per distinct tag set (a record's own tags, so the
-    fan-out is bounded by the record's size) and weighted by the set's
-    record count, then summed with a partial aggregate.
+    Pairs are formed per distinct tag set and weighted by the set's record
+    count, then summed with a partial aggregate. They stream out one by one,
+    so a record with very many tags needs no memory for all its pairs.
     """
-    sets = tag_set_counts(envelopes)
-    n = F.size("tags")
-    pairs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), n - 2),
-            lambda i: F.transform(
-                F.sequence(i + 1, n - 1), lambda j: F.struct(F.col("tags")[i].alias("a"), F.col("tags")[j].alias("b"))
-            ),
-        )
-    )
+    first = tag_set_counts(envelopes).select("tags", "records", F.posexplode("tags").alias("i", "tag_a"))
     return (
-        sets.select(F.explode(pairs).alias("p"), "records")
-        .groupBy(F.col("p.a").alias("tag_a"), F.col("p.b").alias("tag_b"))
+        first.select("records", "tag_a", F.explode(F.slice("tags", F.col("i") + 2, F.size("tags"))).alias("tag_b"))
+        .groupBy("tag_a", "tag_b")
         .agg(F.sum("records").alias("records"))
     )
 

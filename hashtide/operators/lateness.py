@@ -78,7 +78,7 @@ def judged_occurrences(envelopes: DataFrame, delay_ms: int = DELAY_MS) -> DataFr
     occ = _occurrences_by_batch(envelopes).join(marks, "batch")
     start = F.col("dt") - F.pmod(F.col("dt"), F.lit(HOUR_MS))
     return occ.select(
-        "batch", "batch_start", "partition", "offset", "dt", "hashtag", start.alias("start_ms"), "watermark_ms",
+        "batch", "batch_start", "partition", "offset", "timestamp", "dt", "hashtag", start.alias("start_ms"), "watermark_ms",
         (F.col("watermark_ms").isNull() | (start + F.lit(HOUR_MS) > F.col("watermark_ms"))).alias("kept"),
     )
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashtide.functions.codec import (
+    RECORD_FIELDS,
     decode_body,
     decode_error,
     encode_frame,
@@ -35,14 +36,14 @@ def split_frames(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def with_decoded(envelopes: DataFrame) -> DataFrame:
-    """Adds ``rec`` (the decoded record struct, null when undecodable) and ``error``.
+def with_decoded(envelopes: DataFrame, fields: tuple[str, ...] = RECORD_FIELDS) -> DataFrame:
+    """Adds ``rec`` (a struct of the decoded ``fields``, null when undecodable) and ``error``.
 
     The body decoder only sees values whose header is intact, and runs once
     per row however many record fields are read later.
     """
     body = F.when(frame_error("value").isNull(), frame_body("value"))
-    decoded = envelopes.withColumn("rec", decode_body(body))
+    decoded = envelopes.withColumn("rec", decode_body(body, fields))
     return decoded.withColumn("error", decode_error("value", "rec"))
 
 
@@ -60,12 +61,12 @@ def decode_records(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def decoded_records(envelopes: DataFrame, *extra: str) -> DataFrame:
-    """Decodable messages only: ``author, dt, id, text, hashtags`` plus any envelope columns named."""
+def decoded_records(envelopes: DataFrame, *extra: str, fields: tuple[str, ...] = RECORD_FIELDS) -> DataFrame:
+    """Decodable messages only: ``author``, the record ``fields``, and any envelope columns named."""
     return (
-        with_decoded(envelopes)
+        with_decoded(envelopes, fields)
         .where(F.col("rec").isNotNull())
-        .select(*extra, utf8_text("key").alias("author"), "rec.dt", "rec.id", "rec.text", "rec.hashtags")
+        .select(*extra, utf8_text("key").alias("author"), *[f"rec.{f}" for f in fields])
     )
 
 
@@ -88,10 +89,7 @@ def corrupt_fallback(envelopes: DataFrame) -> DataFrame:
 
 
 def encode_records(records: DataFrame, schema_id: int = DEFAULT_SCHEMA_ID) -> DataFrame:
-    """Author-keyed records to envelopes: UTF-8 author key, framed Avro value.
-
-    Encoding is built-in expressions only, so it runs inside generated code.
-    """
+    """Author-keyed records to envelopes: UTF-8 author key, framed Avro value."""
     return records.select(
         "id",
         "received_at",
@@ -100,35 +98,32 @@ def encode_records(records: DataFrame, schema_id: int = DEFAULT_SCHEMA_ID) -> Da
     )
 
 
-def split_quarantine(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(decodable records, quarantined envelopes with their error code).
+def split_quarantine(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed records, quarantined envelopes with their error code) of ``with_decoded`` rows.
 
-    Callers should persist ``with_decoded`` output when writing both sides,
-    so the body is decoded once.
+    Both sides read ``decoded``, so store it first for the body to be decoded once.
     """
-    d = with_decoded(envelopes)
-    good = d.where(F.col("error").isNull()).select(
-        "partition", "offset", "timestamp", utf8_text("key").alias("author"), "rec.dt", "rec.id", "rec.text", "rec.hashtags"
+    good = decoded.where(F.col("error").isNull()).select(
+        "topic", "partition", "offset", "timestamp", utf8_text("key").alias("author"), "rec.*"
     )
-    bad = d.where(F.col("error").isNotNull()).select("partition", "offset", "key", "value", "error")
+    bad = decoded.where(F.col("error").isNotNull()).select("topic", "partition", "offset", "timestamp", "key", "value", "error")
     return good, bad
 
 
 def corrupt_frame_report(envelopes: DataFrame) -> DataFrame:
-    """Undecodable messages per (partition, error), with their share of the partition."""
-    per = with_decoded(envelopes).groupBy("partition", "error").agg(F.count(F.lit(1)).alias("messages"))
-    totals = per.groupBy("partition").agg(F.sum("messages").alias("total"))
-    return (
-        per.where(F.col("error").isNotNull())
-        .join(totals, "partition")
-        .select("partition", "error", "messages", (F.col("messages") / F.col("total")).alias("share"))
-    )
+    """Undecodable messages per (partition, error), with their share of the partition.
+
+    The partition's total is summed over its few error codes, so the topic is decoded once.
+    """
+    per = with_decoded(envelopes, ("dt",)).groupBy("partition", "error").agg(F.count(F.lit(1)).alias("messages"))
+    total = F.sum("messages").over(Window.partitionBy("partition"))
+    return per.withColumn("share", F.col("messages") / total).where(F.col("error").isNotNull())
 
 
 def schema_id_report(envelopes: DataFrame) -> DataFrame:
     """Messages per header schema id, and how many of them decode."""
     return (
-        with_decoded(envelopes)
+        with_decoded(envelopes, ("dt",))
         .where(frame_error("value").isNull())
         .groupBy(frame_schema_id("value").alias("schema_id"))
         .agg(F.count(F.lit(1)).alias("messages"), F.count("rec").alias("decoded"))

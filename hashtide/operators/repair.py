@@ -24,7 +24,7 @@ def publish_loss_audit(published: DataFrame, envelopes: DataFrame) -> DataFrame:
     a message of its own. Both sides are summed per id before they meet.
     """
     expected = published.groupBy("id").agg(F.count(F.lit(1)).alias("expected"))
-    messages = decoded_records(envelopes, *POSITION).select(*POSITION, "id").dropDuplicates(POSITION)
+    messages = decoded_records(envelopes, *POSITION, fields=("id",)).select(*POSITION, "id").dropDuplicates(POSITION)
     found = messages.groupBy("id").agg(F.count(F.lit(1)).alias("published"))
     zero = F.lit(0).cast("bigint")
     both = expected.join(found, "id", "full_outer").select(
@@ -40,7 +40,7 @@ def corrected_counts(envelopes: DataFrame, count_messages: DataFrame) -> DataFra
     nothing occurred. ``key`` and ``value`` form the count message to send. Once
     these follow the old messages, consumers hold the true totals everywhere.
     """
-    records = decoded_records(envelopes, *POSITION).select(*POSITION, "dt", "hashtags").dropDuplicates(POSITION)
+    records = decoded_records(envelopes, *POSITION, fields=("dt", "hashtags")).select(*POSITION, "dt", "hashtags").dropDuplicates(POSITION)
     true = windowed_counts(records.select("dt", F.explode("hashtags").alias("hashtag")), HOUR_MS)
     wrong = reconcile(latest_counts(count_messages), true).where("diff <> 0")
     end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")

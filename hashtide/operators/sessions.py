@@ -45,7 +45,7 @@ def author_sessions(envelopes: DataFrame, gap_ms: int = SESSION_GAP_MS, slice_ms
     Records whose ``dt`` is no valid instant (outside years 1-9999) are left out.
     """
     valid = F.col("author").isNotNull() & to_event_time("dt").isNotNull()
-    events = decoded_records(envelopes).where(valid).select("author", F.col("dt").alias("t_ms"))
+    events = decoded_records(envelopes, fields=("dt",)).where(valid).select("author", F.col("dt").alias("t_ms"))
     s = sessionize(events, gap_ms, slice_ms)
     return s.select(
         "author",

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from fractions import Fraction
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashtide.functions.columns import utf8_text
@@ -47,3 +49,27 @@ def partition_balance_report(envelopes: DataFrame) -> DataFrame:
         "min_offset",
         "max_offset",
     )
+
+
+def author_hot_key_salting_report(envelopes: DataFrame, fill: str = "0.1") -> DataFrame:
+    """Share of each topic partition an author key holds, and the salt buckets that would even the load.
+
+    ``salt_buckets`` is the least number of buckets the author's messages must
+    be split over so that one bucket holds at most ``fill`` (an exact decimal)
+    of an even partition load. Null keys form one group.
+    """
+    part = Fraction(fill)
+    per_key = envelopes.groupBy("partition", utf8_text("key").alias("author")).agg(F.count(F.lit(1)).alias("messages"))
+    totals = per_key.groupBy("partition").agg(F.sum("messages").alias("total"))
+    load = totals.agg(F.sum("total").alias("n"), F.count(F.lit(1)).alias("p"))
+    # messages / buckets <= fill * n / p, in whole numbers.
+    need = F.sum("messages").over(Window.partitionBy("author")) * load.select("p").scalar() * F.lit(part.denominator)
+    room = load.select("n").scalar() * F.lit(part.numerator)
+    over = F.pmod(need, room)
+    return per_key.join(totals, "partition").select(
+        "author",
+        "partition",
+        "messages",
+        (F.col("messages") / F.col("total")).alias("partition_share"),
+        (((need - over) / room).cast("bigint") + F.when(over > 0, 1).otherwise(0)).alias("salt_buckets"),
+    )

@@ -9,8 +9,6 @@ write before reading back use a fresh folder under the session's
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +21,10 @@ from hashtide.functions.columns import (
     to_epoch_millis as _to_epoch_millis,
     to_event_time as _to_event_time,
 )
-from hashtide.operators import changelog, counts, forecast, graph, lateness, messages, repair, sessions, sketches, statuses, suggest, topics, topics_model
+from hashtide.operators import changelog, counts, forecast, graph, lag, lateness, messages, repair, sessions, sketches, statuses, suggest, topics, topics_model
 from hashtide.plans import jobs
 from hashtide.sources import tables
-from hashtide.streaming.sinks import write_keyed_topic
+from hashtide.streaming.sinks import read_keyed_topic, write_keyed_topic
 
 
 def _path(folder: str, name: str) -> str:
@@ -45,14 +43,6 @@ def _count_messages(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_count_messages(spark, _path(folder, "count_messages"))
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` for a query that writes and reads back."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for queries that write")
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
 # ------------------------------------------------------------------ statuses
 
 
@@ -111,9 +101,7 @@ def encode_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_sink(spark: SparkSession, folder: str, partitions: int = 4) -> DataFrame:
-    out = scratch_folder(spark, "record-sink")
-    from hashtide.streaming.sinks import read_keyed_topic, write_keyed_topic
-
+    out = scratch_path(spark, "record-sink")
     write_keyed_topic(jobs.ingest_job(_statuses(spark, folder)), out, partitions)
     return read_keyed_topic(spark, out)
 
@@ -180,15 +168,10 @@ def frame_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_corrupt_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Writes decodable records and the quarantine apart; returns the quarantine read back."""
-    decoded = messages.with_decoded(_envelopes(spark, folder)).persist()
-    try:
-        good, bad = messages.split_quarantine(decoded)
-        good_path = scratch_folder(spark, "decoded")
-        bad_path = scratch_folder(spark, "quarantine")
-        good.write.parquet(good_path)
-        bad.write.parquet(bad_path)
-    finally:
-        decoded.unpersist()
+    good, bad = messages.split_quarantine(stored(messages.with_decoded(_envelopes(spark, folder)), "decoded-topic"))
+    good.write.parquet(scratch_path(spark, "decoded"))
+    bad_path = scratch_path(spark, "quarantine")
+    bad.write.parquet(bad_path)
     return spark.read.schema("partition int, offset bigint, key binary, value binary, error string").parquet(bad_path)
 
 
@@ -257,6 +240,10 @@ def hashtag_hour_over_hour(spark: SparkSession, folder: str) -> DataFrame:
     return counts.hashtag_hour_over_hour(counts.hourly_hashtag_counts(_envelopes(spark, folder)))
 
 
+def hashtag_burst_detection(spark: SparkSession, folder: str) -> DataFrame:
+    return counts.hashtag_burst_detection(counts.hourly_hashtag_counts(_envelopes(spark, folder)))
+
+
 def top_hashtags_per_hour(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return counts.top_hashtags_per_hour(counts.hourly_hashtag_counts(_envelopes(spark, folder)), k)
 
@@ -265,6 +252,10 @@ def author_record_counts(spark: SparkSession, folder: str) -> DataFrame:
     return topics.author_record_counts(_envelopes(spark, folder))
 
 
+def author_hot_key_salting_report(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.author_hot_key_salting_report(_envelopes(spark, folder))
+
+
 def partition_balance_report(spark: SparkSession, folder: str) -> DataFrame:
     return topics.partition_balance_report(_envelopes(spark, folder))
 
@@ -318,7 +309,7 @@ def watermark_late_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_daily_partitions(spark: SparkSession, folder: str) -> DataFrame:
-    out = scratch_folder(spark, "backfill")
+    out = scratch_path(spark, "backfill")
     jobs.backfill_daily_partitions(_envelopes(spark, folder), out)
     return jobs.read_backfill(spark, out)
 
@@ -338,6 +329,10 @@ def changelog_regressions(spark: SparkSession, folder: str) -> DataFrame:
     return changelog.changelog_regressions(_count_messages(spark, folder))
 
 
+def count_message_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return lag.count_message_lag(_count_messages(spark, folder), _envelopes(spark, folder))
+
+
 def publish_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
     return repair.publish_loss_audit(ingest_job(spark, folder), _envelopes(spark, folder))
 

@@ -8,38 +8,50 @@ watermark, about two open windows per active tag.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hashtide.functions.columns import count_json, to_event_time
 from hashtide.operators.messages import decoded_records
-from hashtide.schemas import WATERMARK_DELAY, WINDOW_DURATION
+from hashtide.schemas import DAY_MS, WATERMARK_DELAY, WINDOW_DURATION
 from hashtide.streaming._conf import query_conf, stream_settings
 
+# Moves year 1 past 1970. Whole weeks, so windows of hours, days or weeks keep their bounds.
+EPOCH_SHIFT_MS = 102_738 * 7 * DAY_MS
+
 
 def hashtag_count_stream(envelopes: DataFrame, window: str = WINDOW_DURATION, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Occurrences per (event-time window, hashtag) with a lateness watermark.
 
     The watermark follows the explode, so untagged and undecodable records
     never move it; a row is dropped when its window end is at or before the
-    watermark.
+    watermark. Spark's watermark starts at 1970, which would drop older
+    events of the first batch, so the count runs on times moved forward by
+    ``EPOCH_SHIFT_MS`` and moves the window bounds back.
     """
-    occ = decoded_records(envelopes).select(to_event_time("dt").alias("event_time"), F.explode("hashtags").alias("hashtag"))
+    shifted = F.when(to_event_time("dt").isNotNull(), F.timestamp_millis(F.col("dt") + F.lit(EPOCH_SHIFT_MS)))
+    occ = decoded_records(envelopes, fields=("dt", "hashtags")).select(
+        shifted.alias("event_time"), F.explode("hashtags").alias("hashtag")
+    )
     return (
         occ.where(F.col("event_time").isNotNull())
         .withWatermark("event_time", delay)
         .groupBy(F.window("event_time", window), "hashtag")
         .agg(F.count(F.lit(1)).alias("count"))
         .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
+            _shifted_back("window.start").alias("window_start"),
+            _shifted_back("window.end").alias("window_end"),
             "hashtag",
             "count",
         )
     )
 
 
+def _shifted_back(time: str) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) - F.lit(EPOCH_SHIFT_MS * 1000))
+
+
 def count_messages(counts: DataFrame) -> DataFrame:
     """Count rows as messages: key = hashtag, value = JSON total."""
     return counts.select(

@@ -26,5 +26,5 @@ def test_corrections_leave_nothing_to_correct(spark, tiny):
         F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"), F.lit("hashtag-counts").alias("topic"),
         F.lit(0).alias("partition"), (F.lit(10**16) + F.monotonically_increasing_id()).alias("offset"),
         F.lit("2030-01-01").cast("timestamp").alias("timestamp"), F.lit(1).alias("timestamp_type"),
-    )
+    )
     assert repair.corrected_counts(topic, sent.unionByName(later)).count() == 0
