@@ -1,9 +1,10 @@
 """Next-day hourly volume forecast for the busiest hashtags.
 
-A seasonal mean: the forecast for hour ``h`` of the next day is the mean
-count at hour-of-day ``h`` over the last ``days`` days of history, with
-hours that had no occurrence counted as zero. It needs only aggregates of
-the hourly counts, so it scales with the number of (tag, hour) groups.
+A seasonal mean: the forecast for hour ``h`` of the next day is the weighted
+mean count at hour-of-day ``h`` over all days of history, with hours that had
+no occurrence counted as zero. A day's weight halves every ``half_life``
+days. It needs only aggregates of the hourly counts, so it scales with the
+number of (tag, hour) groups.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def busiest_hashtags(hourly: DataFrame, top: int) -> DataFrame:
     return totals.orderBy(F.col("total").desc(), F.col("hashtag")).limit(top)
 
 
-def seasonal_forecast(hourly: DataFrame, top: int = 20, days: int = 7, until_ms: int | None = None) -> DataFrame:
+def seasonal_forecast(hourly: DataFrame, top: int = 20, half_life: float = 3.0, until_ms: int | None = None) -> DataFrame:
     """Forecast per (hashtag, hour of the next day) from ``hourly`` counts.
 
     ``until_ms`` ends the history (exclusive, rounded down to a day); by
@@ -41,11 +42,13 @@ def seasonal_forecast(hourly: DataFrame, top: int = 20, days: int = 7, until_ms:
     else:
         end_col = F.lit(until_ms - until_ms % DAY_MS)
     busiest = F.broadcast(busiest_hashtags(hourly, top).select("hashtag"))
-    recent = h.join(busiest, "hashtag").where(
-        (F.col("start_ms") < end_col) & (F.col("start_ms") >= end_col - F.lit(days * DAY_MS))
-    )
-    per_hour = recent.groupBy("hashtag", F.pmod(F.col("start_ms"), F.lit(DAY_MS)).alias("hour_ms")).agg(
-        (F.sum("count") / F.lit(days)).alias("forecast")
+    past = h.where(F.col("start_ms") < end_col)
+    fade = 0.5 ** (1 / half_life)
+    age = F.floor((end_col - 1 - F.col("start_ms")) / DAY_MS)
+    days = past.agg(F.max(age) + 1).scalar()
+    all_weights = (1 - F.pow(F.lit(fade), days)) / (1 - fade)
+    per_hour = past.join(busiest, "hashtag").groupBy("hashtag", F.pmod(F.col("start_ms"), F.lit(DAY_MS)).alias("hour_ms")).agg(
+        (F.sum(F.col("count") * F.pow(F.lit(fade), age)) / all_weights).alias("forecast")
     )
     # Every hour of the next day for each busy tag, so quiet hours forecast 0.
     grid = busiest.select("hashtag", F.explode(F.sequence(F.lit(0), F.lit(23 * HOUR_MS), F.lit(HOUR_MS))).alias("hour_ms"))

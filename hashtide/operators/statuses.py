@@ -13,12 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashtide.functions.columns import author_or_default, hashtag_texts, hour_start, day_start, to_epoch_millis
-from hashtide.functions.keywords import matched_keywords, mentions_keyword, normalize_keywords
+from hashtide.functions.keywords import (
+    keyword_anchor,
+    matched_keywords,
+    mentions_keyword,
+    normalize_keywords,
+    text_anchors,
+    trimmed_keyword,
+    whole_word_pattern,
+)
 from hashtide.schemas import DEFAULT_KEYWORDS, UNKNOWN_AUTHOR
 
-# Keyword lists are configuration; refuse one too large to compile into a pattern.
-MAX_TRACKED_TERMS = 10_000
-
 # A status later than this after its creation time misses the count job's watermark.
 LATENESS_ALLOWANCE_S = 5400
 
@@ -28,31 +33,47 @@ def track_filter(statuses: DataFrame, keywords: Iterable[str] = DEFAULT_KEYWORDS
     return statuses.where(mentions_keyword("text", list(keywords)))
 
 
-def tracked_keywords(terms: DataFrame, list_name: str = "default") -> list[str]:
-    """Active terms of one list: trimmed, lower case, blank ones and duplicates dropped.
-
-    The list is small configuration; its size is checked before it is
-    brought to the driver to build the match pattern.
-    """
-    rows = (
+def tracked_keywords(terms: DataFrame, list_name: str = "default") -> DataFrame:
+    """Active terms of one list as ``keyword``: trimmed, lower case, blank ones and duplicates dropped."""
+    return (
         terms.where((F.col("list_name") == list_name) & F.col("active"))
-        .select(F.lower(F.trim("term")).alias("term"))
-        .where(F.col("term") != "")
+        .select(trimmed_keyword("term").alias("keyword"))
+        .where(F.col("keyword") != "")
         .distinct()
-        .limit(MAX_TRACKED_TERMS + 1)
-        .collect()
     )
-    if len(rows) > MAX_TRACKED_TERMS:
-        raise ValueError(f"keyword list {list_name!r} holds more than {MAX_TRACKED_TERMS} terms")
-    return normalize_keywords(r.term for r in rows)
 
 
-def track_filter_by_list(statuses: DataFrame, terms: DataFrame, list_name: str = "default") -> DataFrame:
-    """Statuses matching an active term of a named list, with the terms they match."""
+def track_filter_by_list(statuses: DataFrame, terms: DataFrame, list_name: str = "default", pattern_terms: int = 1000) -> DataFrame:
+    """Statuses matching an active term of a named list, with the terms they match.
+
+    Up to ``pattern_terms`` keywords are matched as patterns where the posts
+    are read. Longer lists are joined to the posts on a word first.
+    """
     keywords = tracked_keywords(terms, list_name)
+    first = [r.keyword for r in keywords.limit(pattern_terms + 1).collect()]
+    if len(first) > pattern_terms:
+        return _track_by_word(statuses, keywords)
+    first = normalize_keywords(first)
+    return (
+        statuses.where(mentions_keyword("text", first))
+        .select("id", "received_at", matched_keywords("text", first).alias("matched"))
+    )
+
+
+def _track_by_word(statuses: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Keyword matches found by joining each post's words with one word of each keyword, then checked in full."""
+    row = ["id", "received_at", "text"]
+    posts = statuses.where(F.col("text").isNotNull()).groupBy(*row).agg(F.count(F.lit(1)).cast("int").alias("copies"))
+    found = (
+        posts.withColumn("anchor", F.explode(text_anchors("text")))
+        .join(keywords.withColumn("anchor", keyword_anchor("keyword")), "anchor")
+        .where(F.rlike("text", whole_word_pattern("keyword")))
+    )
     return (
-        statuses.where(mentions_keyword("text", keywords))
-        .select("id", "received_at", matched_keywords("text", keywords).alias("matched"))
+        found.groupBy(*row, "copies")
+        .agg(F.array_sort(F.collect_set("keyword")).alias("matched"))
+        .select("id", "received_at", "matched", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+        .select("id", "received_at", "matched")
     )
 
 
@@ -111,7 +132,7 @@ def dedup_statuses(statuses: DataFrame) -> DataFrame:
     """One row per status id, taken from its earliest delivery.
 
     A single aggregation keyed by id with a map-side ``min_by``, so repeated
-    deliveries collapse before the shuffle and no sort is needed.
+    deliveries collapse before the shuffle.
     """
     first = F.min_by(F.struct("received_at", "created_at", "text"), "received_at")
     return statuses.groupBy("id").agg(first.alias("r")).select("id", "r.received_at", "r.created_at", "r.text")

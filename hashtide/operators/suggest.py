@@ -6,9 +6,7 @@ tag and scores the pair by a shrunk pointwise mutual information,
 expected by chance: ``b`` pseudo-counts pull weak evidence towards zero, so
 pairs seen together a few times by accident add little. Pairs below
 ``min_lift`` are dropped. The ``#tag`` tokens are removed
-from the text first, so a post never teaches its own tags back. Words seen
-in more than ``max_word_share`` of the posts carry no topic and are left out
-of the vocabulary.
+from the text first, so a post never teaches its own tags back.
 
 A post's score for a tag is the tag's log prior ``log P(tag)`` plus the
 association scores of the post's words with it. Candidates are the tags
@@ -21,7 +19,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashtide.functions.columns import hashtag_texts
@@ -40,29 +38,26 @@ def post_tags(entities: str = "hashtag_entities"):
     return F.array_distinct(F.filter(hashtag_texts(entities), lambda t: t.isNotNull()))
 
 
-def train(
-    statuses: DataFrame, max_word_share: float = 0.05, min_pair: int = 2, min_lift: float = 1.5, shrink: float = 10.0
-) -> DataFrame:
+def train(statuses: DataFrame, min_lift: float = 1.5, shrink: float = 10.0) -> DataFrame:
     """Word-tag association scores ``word, hashtag, score`` learned from tagged statuses."""
     posts = statuses.select(post_words().alias("words"), post_tags().alias("tags")).where(
         (F.size("words") > 0) & (F.size("tags") > 0)
     )
     n = posts.agg(F.count(F.lit(1)).alias("n")).scalar()
     words = posts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_w"))
-    vocab = words.where((F.col("n_w") >= min_pair) & (F.col("n_w") <= F.lit(max_word_share) * n))
     tags = posts.select(F.explode("tags").alias("hashtag")).groupBy("hashtag").agg(F.count(F.lit(1)).alias("n_t"))
     pairs = (
         posts.select(F.explode("words").alias("word"), "tags")
-        .join(vocab.select("word"), "word", "left_semi")
         .select("word", F.explode("tags").alias("hashtag"))
         .groupBy("word", "hashtag")
         .agg(F.count(F.lit(1)).alias("n_wt"))
-        .where(F.col("n_wt") >= min_pair)
+        # Rarer pairs cannot reach min_lift, whatever is expected of them.
+        .where(F.col("n_wt") > F.lit((min_lift - 1) * shrink))
     )
     expected = F.col("n_w") * F.col("n_t") / n
     score = F.log((F.col("n_wt") + F.lit(shrink)) / (expected + F.lit(shrink)))
     return (
-        pairs.join(vocab, "word").join(tags, "hashtag")
+        pairs.join(words, "word").join(tags, "hashtag")
         .select("word", "hashtag", score.alias("score"))
         .where(F.col("score") > F.lit(math.log(min_lift)))
     )
@@ -79,25 +74,22 @@ def tag_priors(statuses: DataFrame) -> DataFrame:
 
 def suggest(model: DataFrame, priors: DataFrame, statuses: DataFrame, k: int = 3) -> DataFrame:
     """Top ``k`` suggested tags per status: ``id, received_at, suggested`` (best first)."""
-    posts = statuses.select("id", "received_at", post_words().alias("words"))
-    evidence = (
-        posts.select("id", "received_at", F.explode("words").alias("word"))
-        .join(model, "word")
-        .groupBy("id", "received_at", "hashtag")
-        .agg(F.sum("score").alias("evidence"))
-    )
-    # The k most frequent tags: a bounded top-k list, broadcast to every post.
-    popular = F.broadcast(priors.orderBy(F.col("prior").desc(), "hashtag").limit(k).select("hashtag"))
-    fallback = posts.select("id", "received_at").crossJoin(popular).withColumn("evidence", F.lit(0.0))
-    candidates = evidence.unionByName(fallback).groupBy("id", "received_at", "hashtag").agg(F.sum("evidence").alias("evidence"))
-    scored = candidates.join(priors, "hashtag").select(
-        "id", "received_at", "hashtag", (F.col("prior") + F.col("evidence")).alias("score")
-    )
-    best = Window.partitionBy("id", "received_at").orderBy(F.col("score").desc(), F.col("hashtag"))
-    ranked = scored.withColumn("r", F.row_number().over(best)).where(F.col("r") <= k)
-    return ranked.groupBy("id", "received_at").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("r", "hashtag"))), lambda s: s["hashtag"]).alias("suggested")
+    post = ["id", "received_at"]
+    ranked = F.struct((-F.col("score")).alias("cost"), "hashtag")
+    linked = (
+        statuses.select(*post, F.explode_outer(post_words()).alias("word"))
+        .join(model.join(priors, "hashtag"), "word", "left")
+        .groupBy(*post, "hashtag")
+        .agg((F.max("prior") + F.sum("score")).alias("score"))
+        .groupBy(*post)
+        .agg(F.collect_list(F.when(F.col("hashtag").isNotNull(), ranked)).alias("linked"))
     )
+    # The k most frequent tags, one short list for all posts.
+    popular = priors.orderBy(F.col("prior").desc(), "hashtag").limit(k).withColumnRenamed("prior", "score")
+    popular = popular.agg(F.collect_list(ranked)).scalar()
+    others = F.filter("popular", lambda p: ~F.exists("linked", lambda t: t["hashtag"] == p["hashtag"]))
+    best = F.slice(F.array_sort(F.concat("linked", others)), 1, k)
+    return linked.withColumn("popular", popular).select(*post, F.transform(best, lambda t: t["hashtag"]).alias("suggested"))
 
 
 def untagged(statuses: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Hashtag topic clusters from usage profiles and co-occurrence.
 
-Each tag with enough occurrences gets a feature vector: its share of
+Each tag gets a feature vector: its share of
 occurrences in each hour of the day (24 values), followed by its share of
 co-occurrences with each of the ``hubs`` most connected tags. MLlib's
 distributed k-means groups the vectors; tags of one cluster are used at
-similar times and next to the same hubs.
+similar times and next to the same hubs. The clusters are fitted on tags with
+enough occurrences for a steady profile; every tag is then put in the nearest.
 """
 
 from __future__ import annotations
@@ -14,16 +15,17 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hashtide.checkpoints import checkpoint_root
 from hashtide.operators.counts import occurrences
 from hashtide.operators.graph import hashtag_cooccurrence
 from hashtide.schemas import DAY_MS, HOUR_MS
 
 
-def tag_features(envelopes: DataFrame, min_occurrences: int = 20, hubs: int = 16) -> DataFrame:
+def tag_features(envelopes: DataFrame, hubs: int = 16) -> DataFrame:
     """``hashtag, occurrences, features`` (an array of 24 + ``hubs`` shares)."""
     occ = occurrences(envelopes).select("hashtag", (F.pmod("dt", F.lit(DAY_MS)) / HOUR_MS).cast("int").alias("h"))
     per_hour = occ.groupBy("hashtag", "h").agg(F.count(F.lit(1)).alias("n"))
-    totals = per_hour.groupBy("hashtag").agg(F.sum("n").alias("occurrences")).where(F.col("occurrences") >= min_occurrences)
+    totals = per_hour.groupBy("hashtag").agg(F.sum("n").alias("occurrences"))
     profile = (
         per_hour.join(totals, "hashtag")
         .groupBy("hashtag", "occurrences")
@@ -54,11 +56,13 @@ def tag_features(envelopes: DataFrame, min_occurrences: int = 20, hubs: int = 16
 
 
 def hashtag_topic_clusters(envelopes: DataFrame, k: int = 8, min_occurrences: int = 20, hubs: int = 16, seed: int = 7) -> DataFrame:
-    """``hashtag, topic, occurrences`` for every tag with at least ``min_occurrences``."""
-    feats = tag_features(envelopes, min_occurrences, hubs).select("hashtag", "occurrences", array_to_vector("features").alias("features"))
+    """``hashtag, topic, occurrences`` for every tag; those with ``min_occurrences`` shape the topics."""
+    feats = tag_features(envelopes, hubs).select("hashtag", "occurrences", array_to_vector("features").alias("features"))
+    checkpoint_root(envelopes.sparkSession)
     feats = feats.checkpoint()
-    n = feats.count()
+    frequent = feats.where(F.col("occurrences") >= min_occurrences)
+    n = frequent.count()
     if n == 0:
         return feats.select("hashtag", F.lit(0).alias("topic"), "occurrences")
-    model = KMeans(k=min(k, n), seed=seed, featuresCol="features", predictionCol="topic").fit(feats)
+    model = KMeans(k=min(k, n), seed=seed, featuresCol="features", predictionCol="topic").fit(frequent)
     return model.transform(feats).select("hashtag", F.col("topic").cast("int").alias("topic"), "occurrences")

@@ -92,7 +92,14 @@ def hashtags_or_empty(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.ingest_job(_statuses(spark, folder))
+    """Runs the ingest stream until it has caught up and returns the envelopes it published."""
+    topic, ck = scratch_path(spark, "ingest-topic"), scratch_path(spark, "ingest-checkpoint")
+    rejects, metrics = scratch_path(spark, "ingest-rejects"), scratch_path(spark, "ingest-metrics")
+    jobs.run_ingest(
+        spark, _path(folder, "statuses*"), topic, ck, quarantine_path=rejects, metrics_path=metrics
+    ).awaitTermination()
+    columns = "id bigint, received_at timestamp, key binary, value binary"
+    return spark.read.schema(columns).parquet(topic).select("id", "received_at", "key", "value")
 
 
 def encode_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,7 +341,7 @@ def count_message_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return repair.publish_loss_audit(ingest_job(spark, folder), _envelopes(spark, folder))
+    return repair.publish_loss_audit(jobs.ingest_job(_statuses(spark, folder)), _envelopes(spark, folder))
 
 
 def republish_corrected_counts(spark: SparkSession, folder: str) -> DataFrame:

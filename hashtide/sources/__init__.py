@@ -2,6 +2,7 @@
 
 from hashtide.sources.tables import (
     kafka_topic,
+    open_topic,
     read_count_messages,
     read_envelopes,
     read_statuses,
@@ -12,6 +13,7 @@ from hashtide.sources.tables import (
 
 __all__ = [
     "kafka_topic",
+    "open_topic",
     "read_count_messages",
     "read_envelopes",
     "read_statuses",

@@ -66,20 +66,39 @@ def topic_source(
     return read_envelopes(spark, path, stream=stream, fmt=fmt, options=options)
 
 
+BROKER_PREFIX = "kafka://"
+
+
+def broker_topic(location: str) -> dict[str, str] | None:
+    """Servers and topic of ``kafka://server:port[,server:port]/topic``; None for a folder."""
+    if not location.startswith(BROKER_PREFIX):
+        return None
+    servers, _, topic = location.removeprefix(BROKER_PREFIX).partition("/")
+    if not servers or not topic:
+        raise ValueError(f"{location!r} does not name servers and a topic")
+    return {"kafka.bootstrap.servers": servers, "topic": topic}
+
+
 def kafka_topic(spark: SparkSession, servers: str, topic: str, *, stream: bool = True, options: dict | None = None) -> DataFrame:
-    """Subscribe to a live Kafka topic, renamed to the envelope columns.
+    """Subscribe to a live Kafka topic from its start, renamed to the envelope columns.
 
     Needs the Spark Kafka connector on the classpath.
     """
     reader = spark.readStream if stream else spark.read
-    reader = reader.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
-    if options:
-        reader = reader.options(**options)
-    return reader.load().select(
+    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"} | (options or {})
+    return reader.format("kafka").options(**settings).load().select(
         "key", "value", "topic", "partition", "offset", "timestamp", F.col("timestampType").alias("timestamp_type")
     )
 
 
+def open_topic(spark: SparkSession, location: str, options: dict | None = None) -> DataFrame:
+    """Stream a topic: a folder of envelopes, or a broker's topic (``kafka://servers/topic``)."""
+    broker = broker_topic(location)
+    if broker:
+        return kafka_topic(spark, broker["kafka.bootstrap.servers"], broker["topic"], options=options)
+    return read_envelopes(spark, location, stream=True, options=options)
+
+
 def read_count_messages(
     spark: SparkSession, path: str, *, stream: bool = False, fmt: str = "parquet", options: dict | None = None
 ) -> DataFrame:

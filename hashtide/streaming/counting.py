@@ -15,7 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from hashtide.functions.columns import count_json, to_event_time
 from hashtide.operators.messages import decoded_records
 from hashtide.schemas import DAY_MS, WATERMARK_DELAY, WINDOW_DURATION
+from hashtide.sources.tables import broker_topic
 from hashtide.streaming._conf import query_conf, stream_settings
+from hashtide.streaming.sinks import batch_folder, broker_sink
 
 # Moves year 1 past 1970. Whole weeks, so windows of hours, days or weeks keep their bounds.
 EPOCH_SHIFT_MS = 102_738 * 7 * DAY_MS
@@ -64,10 +66,6 @@ def count_messages(counts: DataFrame) -> DataFrame:
     )
 
 
-def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch={batch_id}"
-
-
 def folder_per_batch_writer(root: str, fmt: str = "parquet"):
     """A ``foreachBatch`` function writing each micro-batch to ``root/batch=<id>``.
 
@@ -92,8 +90,11 @@ def start_count_job(
     state_partitions: int | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Start the count query: update-mode totals as count messages, one folder per batch.
+    """Start the count query: update-mode totals as count messages.
 
+    ``output_path`` is a folder, which gets one folder per batch, or a
+    broker's topic as ``kafka://servers/topic``; messages are totals, so one
+    sent twice after a restart does no harm.
     ``envelopes`` is a streaming DataFrame of the input topic. The checkpoint
     holds offsets, the watermark and the counts; restarting with the same
     ``checkpoint_path`` resumes where the last committed batch ended.
@@ -101,10 +102,11 @@ def start_count_job(
     messages = count_messages(hashtag_count_stream(envelopes, window, delay)).select(
         "key", "value", "hashtag", "window_start", "window_end", "count"
     )
+    broker = broker_topic(output_path)
     writer = (
         messages.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(folder_per_batch_writer(output_path))
+        .foreachBatch(broker_sink(broker) if broker else folder_per_batch_writer(output_path))
     )
     if query_name:
         writer = writer.queryName(query_name)

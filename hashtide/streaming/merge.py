@@ -17,8 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hashtide.operators.changelog import arrival_rank, count_message_parse, latest_per_partition, latest_totals
 from hashtide.schemas import BAD_JSON, NULL_VALUE
-from hashtide.streaming.counting import batch_folder
-from hashtide.streaming.sinks import write_small_json
+from hashtide.streaming.sinks import batch_folder, write_small_json
 
 TARGET_SCHEMA = T.StructType(
     [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -45,6 +46,49 @@ def read_keyed_topic(spark: SparkSession, path: str) -> DataFrame:
 Sink = Callable[[DataFrame, int], None]
 
 
+def batch_folder(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/batch={batch_id}"
+
+
+def broker_sink(target: dict[str, str]) -> Sink:
+    """Send ``key, value`` rows to a broker's topic. A replayed batch is sent again.
+
+    Needs the Spark Kafka connector on the classpath.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.select("key", "value").write.format("kafka").options(**target).save()
+
+    return sink
+
+
+def envelope_folder_sink(root: str, partitions: int = DEFAULT_TOPIC_PARTITIONS) -> Sink:
+    """Write a batch's envelopes to ``root/batch=<id>/partition=<p>``, equal keys in one partition.
+
+    The folder is written aside and appears by one rename, so a stream that
+    reads the topic sees a batch whole or not at all. A batch that is there
+    already is left as it is: a replay gives readers nothing twice.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        staged = f"{root.rstrip('/')}/_staged/{batch_id}-{uuid.uuid4().hex}"
+        batch.withColumn("partition", key_partition("key", partitions)).write.partitionBy("partition").parquet(staged)
+        _publish_folder(batch.sparkSession, staged, batch_folder(root, batch_id))
+
+    return sink
+
+
+def _publish_folder(spark: SparkSession, staged: str, target: str) -> None:
+    """Rename the folder this batch has just written, or drop it if an earlier run published the batch."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    source, dest = hadoop.Path(staged), hadoop.Path(target)
+    fs = source.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(dest):
+        fs.delete(source, True)
+    elif not fs.rename(source, dest):
+        raise OSError(f"could not publish {target}")
+
+
 def write_small_json(spark: SparkSession, path: str, records: list[dict]) -> None:
     """Write a few driver-side records as one JSON-lines file, replacing it if present.
 

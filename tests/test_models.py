@@ -36,7 +36,7 @@ def test_suggester_learns_word_tag_links(spark):
 
     df = spark.createDataFrame(rows, STATUS_SCHEMA)
     training = suggest.tagged(df)
-    got = suggest.suggest(suggest.train(training, max_word_share=0.6), suggest.tag_priors(training), suggest.untagged(df), k=1).collect()
+    got = suggest.suggest(suggest.train(training), suggest.tag_priors(training), suggest.untagged(df), k=1).collect()
     assert [(r.id, r.suggested) for r in got] == [(100, ["space"])]
 
 
@@ -53,8 +53,8 @@ def test_forecast_beats_zero_on_held_out_day(spark, small):
     assert err < zero
 
 
-def test_topic_clusters_assign_every_frequent_tag(spark, small):
+def test_topic_clusters_assign_every_tag(spark, small):
     env = read_envelopes(spark, f"{small}/envelopes.parquet")
     got = topics_model.hashtag_topic_clusters(env, k=4, min_occurrences=20).collect()
-    freq = counts.occurrences(env).groupBy("hashtag").count().where("count >= 20").count()
-    assert len(got) == freq and {r.topic for r in got} <= {0, 1, 2, 3}
+    tags = counts.occurrences(env).select("hashtag").distinct().count()
+    assert len(got) == tags and {r.topic for r in got} <= {0, 1, 2, 3}

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from hashtide.plans import catalog
+from hashtide.plans.jobs import ingest_job
+from hashtide.sources.tables import read_statuses
 
 
 def _plan(df) -> str:
@@ -20,7 +22,12 @@ def test_hourly_count_has_one_shuffle_and_one_decode(spark, tiny):
 
 
 def test_ingest_filters_run_before_encoding(spark, tiny):
-    plan = _plan(catalog.ingest_job(spark, tiny))
+    plan = _plan(ingest_job(read_statuses(spark, f"{tiny}/statuses.parquet")))
     encode_at = plan.index("ArrowEvalPython")
     assert plan.index("RLIKE", encode_at) > encode_at  # the keyword filter sits below the encoder
     assert "Exchange" not in plan  # a map-only job
+
+
+def test_reports_decode_the_topic_once(spark, tiny):
+    for query in (catalog.corrupt_frame_report, catalog.author_sessions, catalog.hashtag_hour_over_hour, catalog.hashtag_burst_detection):
+        assert _plan(query(spark, tiny)).count("ArrowEvalPython") == 1, query.__name__

@@ -63,12 +63,12 @@ def test_track_filter_by_list_uses_active_trimmed_terms(spark, tiny):
     from hashtide.sources.tables import read_track_terms
 
     terms = read_track_terms(spark, f"{tiny}/track_terms.parquet")
-    assert S.tracked_keywords(terms, "infra") == ["cloud", "cluster", "data", "latency"]
+    assert sorted(r.keyword for r in S.tracked_keywords(terms, "infra").collect()) == ["cloud", "cluster", "data", "latency"]
     rows = [(1, None, "Cloud and DATA", None, None, None), (2, None, "storage only", None, None, None)]
     got = S.track_filter_by_list(_statuses(spark, rows), terms, "infra").collect()
     assert [(r.id, r.matched) for r in got] == [(1, ["cloud", "data"])]
     with pytest.raises(ValueError):
-        S.tracked_keywords(terms, "no such list")
+        S.track_filter_by_list(_statuses(spark, rows), terms, "no such list")
 
 
 def test_dedup_keeps_earliest_delivery(spark):
@@ -85,3 +85,23 @@ def test_funnel_stages_shrink(spark, small):
     rows = catalog.ingest_funnel_report(spark, small).collect()
     assert all(r.landed >= r.matched >= r.tagged >= r.published for r in rows)
     assert sum(r.published for r in rows) == catalog.ingest_job(spark, small).count()
+
+
+def test_long_keyword_lists_match_like_short_ones(spark):
+    # Made-up posts and keywords, with symbols, overlaps, repeats and letters of unusual case.
+    texts = ["Machine learning, AI!", "machine-learning", "a\\Eb c++ \U0001f525", "the A\u0130 cour\u017fe, 3 \u212a", "said", None, "", "said AI", "said AI"]
+    posts = spark.createDataFrame([(min(i, 7), t) for i, t in enumerate(texts)], "id long, text string").selectExpr(
+        "id", "cast('2026-03-01' as timestamp) as received_at", "text"
+    )
+    keywords = [" machine learning", "learning", "AI ", "ai", "c++", "\U0001f525", "a\\Eb", "course", "\t", "++", "k"]
+    terms = spark.createDataFrame([("default", t, True) for t in keywords], "list_name string, term string, active boolean")
+    filler = spark.range(12_000).selectExpr("'default' as list_name", "concat('term', id) as term", "true as active")
+    found = []
+    for listed, limit in ((terms, 1000), (terms, 1), (terms.unionByName(filler), 1000)):
+        rows = S.track_filter_by_list(posts, listed, pattern_terms=limit).collect()
+        found.append(sorted((r.id, r.matched) for r in rows))
+    assert found[0] == found[1] == found[2]
+    assert found[0] == [
+        (0, ["ai", "learning", "machine learning"]), (1, ["learning"]), (2, ["a\\eb", "c++", "\U0001f525"]),
+        (3, ["ai", "course", "k"]), (7, ["ai"]), (7, ["ai"]),
+    ]

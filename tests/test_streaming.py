@@ -212,3 +212,82 @@ def test_dedup_stream_keeps_first_delivery(spark, workdir):
     _run(start_dedup_job(stream, f"{workdir}/out", f"{workdir}/ck"))
     got = sorted((r.id, r.text) for r in spark.read.parquet(f"{workdir}/out").collect())
     assert got == [(1, "first"), (1, "much later"), (2, "other")]
+
+
+def test_events_before_1970_count_in_the_first_batch(spark, workdir):
+    old = spark.createDataFrame([(-7_200_000, 1, "text", ["a"], 0), (-62_135_596_800_000, 2, "text", ["b"], 1)],
+                                "dt long, id long, text string, hashtags array<string>, offset long")
+    land([old.select(encode_frame("dt", "id", "text", "hashtags", 1).alias("value"), "offset")], f"{workdir}/in")
+    stream = read_envelopes(spark, f"{workdir}/in", stream=True)
+    _run(start_count_job(stream, f"{workdir}/out", f"{workdir}/ck", state_partitions=2))
+    rows = spark.read.schema("hashtag string, window_start timestamp, value string").parquet(f"{workdir}/out")
+    got = {(r.hashtag, r.s) for r in rows.select("hashtag", F.unix_seconds("window_start").alias("s")).collect()}
+    assert got == {("a", -7200), ("b", -62_135_596_800)}
+    assert any('"start":"1969-12-31T22:00:00.000Z"' in r.value for r in rows.select("value").collect())
+
+
+def test_live_ingest_feeds_the_count(spark, workdir, tiny):
+    from hashtide.operators.counts import record_hourly_counts
+    from hashtide.operators.statuses import publishable_records
+    from hashtide.plans.jobs import run_count_job, run_ingest
+
+    batches = _status_batches(spark, f"{tiny}/statuses.parquet")[:6]
+    land([], f"{workdir}/in")
+    live = {"processingTime": "0 seconds"}
+    for part, start in ((batches[:3], 0), (batches[3:], 3)):
+        ingest = run_ingest(spark, f"{workdir}/in", f"{workdir}/topic", f"{workdir}/ck1", trigger=live)
+        land(part, f"{workdir}/in", start=start)
+        ingest.processAllAvailable()
+        ingest.stop()
+        _run(run_count_job(spark, f"{workdir}/topic", f"{workdir}/totals", f"{workdir}/ck2", state_partitions=2))
+    landed = read_statuses(spark, f"{workdir}/in")
+    assert spark.read.parquet(f"{workdir}/topic").count() == publishable_records(landed).count()
+    totals = spark.read.parquet(f"{workdir}/totals").groupBy("window_start", "hashtag").agg(F.max("count").alias("count"))
+    every = record_hourly_counts(publishable_records(landed)).select("window_start", "hashtag", F.col("count").alias("all"))
+    joined = totals.join(every, ["window_start", "hashtag"], "left").collect()
+    assert joined and all(r["count"] <= r["all"] for r in joined)
+
+
+def test_a_replayed_batch_is_published_once(spark, workdir):
+    from hashtide.streaming.sinks import envelope_folder_sink
+
+    sink = envelope_folder_sink(f"{workdir}/topic", 2)
+    batch = spark.createDataFrame([(b"a", b"1"), (b"b", b"2")], "key binary, value binary")
+    sink(batch, 0)
+    before = sorted(spark.read.parquet(f"{workdir}/topic").inputFiles())
+    sink(batch, 0)
+    assert sorted(spark.read.parquet(f"{workdir}/topic").inputFiles()) == before
+    assert os.listdir(f"{workdir}/topic/_staged") == []
+
+
+def test_archive_holds_each_message_once(spark, workdir, tiny):
+    from hashtide.operators.messages import decode_records
+    from hashtide.plans.jobs import run_archive_job
+    from hashtide.streaming.archive import read_archive
+
+    topic = read_envelopes(spark, f"{tiny}/envelopes.parquet")
+    halves = [topic.where("offset % 2 = 0"), topic.where("offset % 2 = 1 or offset % 10 = 0")]  # some messages come twice
+    for i, half in enumerate(halves):
+        land([half], f"{workdir}/in", start=i)
+        _run(run_archive_job(spark, f"{workdir}/in", f"{workdir}/posts", f"{workdir}/bad", f"{workdir}/ck", state_partitions=2))
+    position = ["partition", "offset"]
+    want = decode_records(topic).dropDuplicates(position)
+    fields = [*position, "author", "dt", "id", "text", "hashtags"]
+    posts = read_archive(spark, f"{workdir}/posts")
+    good = want.where("error is null").select(fields)
+    assert posts.count() == good.count() and posts.select(fields).exceptAll(good).count() == 0
+    assert posts.where("day <> to_date(timestamp)").count() == 0
+    bad = want.where("error is not null").select(*position, "error")
+    set_aside = spark.read.parquet(f"{workdir}/bad").select(*position, "error")
+    assert bad.count() == set_aside.count() and set_aside.exceptAll(bad).count() == 0
+
+
+def test_topic_locations():
+    import pytest
+
+    from hashtide.sources.tables import broker_topic
+
+    assert broker_topic("kafka://a:9092,b:9092/posts") == {"kafka.bootstrap.servers": "a:9092,b:9092", "topic": "posts"}
+    assert broker_topic("/data/posts") is None
+    with pytest.raises(ValueError):
+        broker_topic("kafka://a:9092")
