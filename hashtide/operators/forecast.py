@@ -42,19 +42,18 @@ def seasonal_forecast(hourly: DataFrame, top: int = 20, half_life: float = 3.0,
     else:
         end_col = F.lit(until_ms - until_ms % DAY_MS)
     busiest = F.broadcast(busiest_hashtags(hourly, top).select("hashtag"))
-    past = h.where(F.col("start_ms") < end_col)
+    past = h.where(F.col("start_ms") < end_col).withColumn("age", F.floor((end_col - 1 - F.col("start_ms")) / DAY_MS))
     fade = 0.5 ** (1 / half_life)
-    age = F.floor((end_col - 1 - F.col("start_ms")) / DAY_MS)
-    days = past.agg(F.max(age) + 1).scalar()
-    all_weights = (1 - F.pow(F.lit(fade), days)) / (1 - fade)
     per_hour = past.join(busiest, "hashtag").groupBy("hashtag", F.pmod(F.col("start_ms"), F.lit(DAY_MS)).alias("hour_ms")).agg(
-        (F.sum(F.col("count") * F.pow(F.lit(fade), age)) / all_weights).alias("forecast")
+        F.sum(F.col("count") * F.pow(F.lit(fade), F.col("age"))).alias("weighted")
     )
+    days = past.agg((F.max("age") + 1).alias("days")).scalar()
+    all_weights = (1 - F.pow(F.lit(fade), days)) / (1 - fade)
     # Every hour of the next day for each busy tag, so quiet hours forecast 0.
     grid = busiest.select("hashtag", F.explode(F.sequence(F.lit(0), F.lit(23 * HOUR_MS), F.lit(HOUR_MS))).alias("hour_ms"))
     return grid.join(per_hour, ["hashtag", "hour_ms"], "left").select(
         "hashtag",
         F.timestamp_millis(end_col + F.col("hour_ms")).alias("window_start"),
         F.timestamp_millis(end_col + F.col("hour_ms") + F.lit(HOUR_MS)).alias("window_end"),
-        F.coalesce("forecast", F.lit(0.0)).alias("forecast"),
+        F.coalesce(F.col("weighted") / all_weights, F.lit(0.0)).alias("forecast"),
     )
