@@ -7,79 +7,75 @@ its window ends at or before that watermark. These functions compute, in
 one batch pass over the archive, what that job keeps, drops, and publishes:
 they audit a live run and size the lateness allowance.
 
-The per-batch summary has one row per arrival hour; it is the only input of
-the running-maximum window, and it is broadcast to the occurrences. Its size
-is the archive's span in hours, not its volume.
+Watermarks come from one aggregate per arrival hour and event hour. It is the
+only input of the running-maximum window, and its size follows the archive's
+span in hours, not its volume. The reports per batch need nothing else, so
+they decode the topic once; whatever lists tags or single occurrences gets
+the watermarks by a broadcast and decodes it a second time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashtide.functions.columns import hour_start, to_event_time
 from hashtide.operators.counts import occurrences
+from hashtide.operators.messages import with_decoded
 from hashtide.schemas import HOUR_MS
 
 DELAY_MS = 90 * 60 * 1000
 
 
-def batch_schedule(envelopes: DataFrame, arrival: str = "timestamp") -> DataFrame:
-    """Micro-batches of an hourly replay: ``batch`` (0-based) and ``batch_start`` per arrival hour with rows."""
-    hours = envelopes.select(hour_start(arrival).alias("batch_start")).distinct()
-    return hours.select(F.row_number().over(Window.orderBy("batch_start")).cast("bigint") - 1, "batch_start").toDF(
-        "batch", "batch_start"
-    )
+def _event_hour(dt: Column) -> Column:
+    return dt - F.pmod(dt, F.lit(HOUR_MS))
 
 
-def _occurrences_by_batch(envelopes: DataFrame) -> DataFrame:
-    occ = occurrences(envelopes, "partition", "offset", "timestamp").where(to_event_time("dt").isNotNull())
-    # One row per hour in which the broker received something: a century of them is a few megabytes.
-    schedule = F.broadcast(batch_schedule(envelopes))
-    return occ.withColumn("batch_start", hour_start("timestamp")).join(schedule, "batch_start")
+def _kept() -> Column:
+    return F.col("watermark_ms").isNull() | (F.col("start_ms") + F.lit(HOUR_MS) > F.col("watermark_ms"))
 
 
-def _groups(envelopes: DataFrame) -> DataFrame:
-    """Occurrences per (batch, hour window, hashtag), with the largest event time among them.
+def judged_hours(envelopes: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
+    """Occurrences ``n`` per (batch, event hour), with the batch's watermark and whether they are kept.
 
-    Every report below starts from this one aggregate; where a plan uses it
-    twice, Spark reuses its shuffle, so the topic is decoded once.
+    Batches are arrival hours with messages, numbered from 0. Messages without
+    an occurrence count under a null event hour, so every batch has a row.
     """
-    start = F.col("dt") - F.pmod(F.col("dt"), F.lit(HOUR_MS))
-    return _occurrences_by_batch(envelopes).groupBy("batch", start.alias("start_ms"), "hashtag").agg(
-        F.count(F.lit(1)).alias("n"), F.max("dt").alias("max_ms")
+    counted = to_event_time("rec.dt").isNotNull() & (F.size("rec.hashtags") > 0)
+    rows = with_decoded(envelopes, ("dt", "hashtags")).select(
+        hour_start("timestamp").alias("batch_start"),
+        F.when(counted, F.col("rec.dt")).alias("dt"),
+        F.when(counted, F.size("rec.hashtags")).otherwise(0).alias("n"),
     )
-
-
-def _marks(groups: DataFrame, schedule: DataFrame, delay_ms: int) -> DataFrame:
-    per_batch = groups.groupBy("batch").agg(F.max("max_ms").alias("max_ms"))
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    return schedule.join(per_batch, "batch", "left").withColumn(
-        "watermark_ms", F.max("max_ms").over(earlier) - F.lit(delay_ms)
+    hours = rows.groupBy("batch_start", _event_hour(F.col("dt")).alias("start_ms")).agg(F.sum("n").alias("n"), F.max("dt").alias("max_ms"))
+    earlier = Window.orderBy("batch").rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        hours.withColumn("batch", F.dense_rank().over(Window.orderBy("batch_start")).cast("bigint") - 1)
+        .withColumn("watermark_ms", F.max("max_ms").over(earlier) - F.lit(delay_ms))
+        .withColumn("kept", _kept())
     )
 
 
 def watermarks(envelopes: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
     """Per batch: ``watermark_ms`` in effect (null before any occurrence) and ``max_ms`` seen in it."""
-    return _marks(_groups(envelopes), batch_schedule(envelopes), delay_ms)
+    return judged_hours(envelopes, delay_ms).groupBy("batch", "batch_start").agg(
+        F.max("watermark_ms").alias("watermark_ms"), F.max("max_ms").alias("max_ms")
+    )
 
 
-def judged_groups(envelopes: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
-    """Occurrence counts per (batch, window, hashtag) with the batch's watermark and whether they are kept."""
-    groups = _groups(envelopes)
-    marks = F.broadcast(_marks(groups, batch_schedule(envelopes), delay_ms).select("batch", "watermark_ms"))
-    kept = F.col("watermark_ms").isNull() | (F.col("start_ms") + F.lit(HOUR_MS) > F.col("watermark_ms"))
-    return groups.join(marks, "batch").withColumn("kept", kept)
+def judged_occurrences(envelopes: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
+    """Every occurrence with its batch, event hour, watermark and whether it is kept."""
+    # One row per hour in which the broker received something: a century of them is a few megabytes.
+    marks = F.broadcast(watermarks(envelopes, delay_ms).select("batch", "batch_start", "watermark_ms"))
+    occ = occurrences(envelopes, "partition", "offset", "timestamp").where(to_event_time("dt").isNotNull())
+    placed = occ.withColumns({"batch_start": hour_start("timestamp"), "start_ms": _event_hour(F.col("dt"))})
+    return placed.join(marks, "batch_start").withColumn("kept", _kept())
 
 
-def judged_occurrences(envelopes: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
-    """Every occurrence with its batch, window start, watermark and whether it is kept."""
-    marks = F.broadcast(watermarks(envelopes, delay_ms).select("batch", "watermark_ms"))
-    occ = _occurrences_by_batch(envelopes).join(marks, "batch")
-    start = F.col("dt") - F.pmod(F.col("dt"), F.lit(HOUR_MS))
-    return occ.select(
-        "batch", "batch_start", "partition", "offset", "timestamp", "dt", "hashtag", start.alias("start_ms"), "watermark_ms",
-        (F.col("watermark_ms").isNull() | (start + F.lit(HOUR_MS) > F.col("watermark_ms"))).alias("kept"),
+def judged_groups(envelopes: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
+    """Occurrences ``n`` per (batch, event hour, hashtag), their largest event time and whether they are kept."""
+    return judged_occurrences(envelopes, delay_ms).groupBy("batch", "start_ms", "hashtag", "kept").agg(
+        F.count(F.lit(1)).alias("n"), F.max("dt").alias("max_ms")
     )
 
 
@@ -92,12 +88,9 @@ def watermark_trace(envelopes: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame
 
 def late_arrival_report(envelopes: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
     """Per batch: occurrences kept and dropped as late (zeros for batches without any)."""
-    judged = judged_groups(envelopes, delay_ms).groupBy("batch").agg(
-        F.sum(F.when(F.col("kept"), F.col("n"))).alias("kept"), F.sum(F.when(~F.col("kept"), F.col("n"))).alias("dropped")
-    )
-    zero = F.lit(0).cast("bigint")
-    return batch_schedule(envelopes).join(judged, "batch", "left").select(
-        "batch", "batch_start", F.coalesce("kept", zero).alias("kept"), F.coalesce("dropped", zero).alias("dropped")
+    counted = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)).cast("bigint")
+    return judged_hours(envelopes, delay_ms).groupBy("batch", "batch_start").agg(
+        counted(F.col("kept")).alias("kept"), counted(~F.col("kept")).alias("dropped")
     )
 
 

@@ -29,5 +29,9 @@ def test_ingest_filters_run_before_encoding(spark, tiny):
 
 
 def test_reports_decode_the_topic_once(spark, tiny):
-    for query in (catalog.corrupt_frame_report, catalog.author_sessions, catalog.hashtag_hour_over_hour, catalog.hashtag_burst_detection):
+    once = (
+        catalog.corrupt_frame_report, catalog.author_sessions, catalog.hashtag_hour_over_hour, catalog.hashtag_burst_detection,
+        catalog.late_arrival_report, catalog.watermark_trace,
+    )
+    for query in once:
         assert _plan(query(spark, tiny)).count("ArrowEvalPython") == 1, query.__name__
