@@ -137,7 +137,7 @@ def _distance() -> Column:
 
 def _core(measured: DataFrame, core_share: float) -> DataFrame:
     """The closest ``core_share`` of each group by the column ``d``."""
-    cuts = measured.groupBy("cohort").agg(F.percentile_approx("d", core_share, 2000).alias("cut"))
+    cuts = stored(measured.groupBy("cohort").agg(F.percentile_approx("d", core_share, 2000).alias("cut")), "cohort-cuts")
     return measured.join(cuts, "cohort").where("d <= cut")
 
 
@@ -148,11 +148,15 @@ def fit_cohorts(vectors: DataFrame, core_share: float = CORE_SHARE) -> DataFrame
     concentration steps: estimate from the core, take the closest documents as
     the new core. No step raises the determinant, and the loop ends when it
     stops falling. The work per step is two sums per group, whatever its size.
+    Tables per group are stored before they are joined: Spark then knows their
+    size and broadcasts them if they are small, so no group's rows have to meet
+    in one task.
     """
     freedom = len(STATS)
     inner = _chi_square_bound(1 - core_share, freedom)
     scale = core_share / (1 - _chi_square_tail(inner, freedom + 2))
     quartiles = vectors.groupBy("cohort").agg(*[F.percentile_approx(s, [0.25, 0.5, 0.75], 2000).alias(f"q_{s}") for s in STATS])
+    quartiles = stored(quartiles, "cohort-quartiles")
     off = lambda s: (F.col(s) - F.col(f"q_{s}")[1]) / (F.col(f"q_{s}")[2] - F.col(f"q_{s}")[0] + FLOORS[s])
     start = vectors.join(quartiles, "cohort").withColumn("d", sum((F.pow(off(s), 2.0) for s in STATS), F.lit(0.0)))
     fitted, before = stored(_moments(_core(start, core_share), scale), "cohorts"), math.inf
