@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import regex
 import sentencepiece
-from pyspark import SparkFiles
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,16 +99,10 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
 
 
-def _ranks(spark: SparkSession, path: str) -> str:
-    """Give every executor the rank file; returns the name it goes by there."""
-    if path not in spark.sparkContext.listFiles and not any(f.endswith("/" + os.path.basename(path)) for f in spark.sparkContext.listFiles):
-        spark.sparkContext.addFile(path)
-    return os.path.basename(path)
-
-
-def _coder(name: str) -> ByteBpe:
-    with open(SparkFiles.get(name), "rb") as lines:
-        return ByteBpe(read_ranks(lines.readlines()))
+def _ranks(spark: SparkSession, path: str) -> Broadcast:
+    """The lines of the rank file, sent to every executor; a vocabulary takes about a megabyte."""
+    with open(path, "rb") as lines:
+        return spark.sparkContext.broadcast(lines.readlines())
 
 
 def rank_path(folder: str | None = None) -> str:
@@ -122,10 +116,10 @@ def encode_documents(documents: DataFrame, path: str | None = None) -> DataFrame
     Special tokens are not recognised: their names are ordinary text. Other
     columns are dropped, and rows are kept one for one.
     """
-    name = _ranks(documents.sparkSession, path or rank_path())
+    lines = _ranks(documents.sparkSession, path or rank_path())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(name)
+        coder = ByteBpe(read_ranks(lines.value))
         for batch in batches:
             packed = [coder.encode(t or "") for t in batch.column("text").to_pylist()]
             lengths = pa.array([0, *[len(p) // 4 for p in packed]], pa.int32())
@@ -142,10 +136,10 @@ def encoding_digests(documents: DataFrame, path: str | None = None) -> DataFrame
     Ids are digested as little-endian unsigned 32-bit integers. Equal
     ``decoded_sha256`` and digest of the text's UTF-8 bytes prove the round trip.
     """
-    name = _ranks(documents.sparkSession, path or rank_path())
+    lines = _ranks(documents.sparkSession, path or rank_path())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(name)
+        coder = ByteBpe(read_ranks(lines.value))
         for batch in batches:
             rows = []
             for text in batch.column("text"):

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashtide.checkpoints import stored
+from hashtide.llm.names import unused_name
 from hashtide.llm.wordarrays import bounded_batches
 
 MAX_EDITS = 2
@@ -219,15 +220,18 @@ def remove_repeated_lines(documents: DataFrame, edits: int = MAX_EDITS, min_char
     repeat becomes empty, and the other columns are kept, except any named
     ``n_lines`` or ``n_removed``.
     """
-    gone = repeated_lines(documents.where("doc_id is not null"), edits, min_chars).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("no").alias("_gone"))
-    joined = documents.join(gone, documents["doc_id"] == F.col("_id"), "left")
+    place = unused_name(documents, "gone")
+    gone = repeated_lines(documents.where("doc_id is not null"), edits, min_chars).groupBy("doc_id").agg(F.collect_set("no").alias(place))
+    joined = documents.join(gone, "doc_id", "left")
     lines = F.split("text", "\n")
     kept = F.transform(
         F.array(lines),
-        lambda x: F.transform(F.array_except(F.sequence(F.lit(0), F.size(x) - 1), "_gone"), lambda i: F.get(x, i)),
+        lambda x: F.transform(F.array_except(F.sequence(F.lit(0), F.size(x) - 1), place), lambda i: F.get(x, i)),
     )[0]
-    return joined.withColumns({
+    cut = joined.withColumns({
         "n_lines": F.coalesce(F.size(F.filter(lines, lambda line: line.rlike(r"[^ \t\x0B\f\r]"))), F.lit(0)).cast("long"),
-        "n_removed": F.coalesce(F.size("_gone"), F.lit(0)).cast("long"),
-        "text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
-    }).drop("_id", "_gone")
+        "n_removed": F.coalesce(F.size(place), F.lit(0)).cast("long"),
+        "text": F.when(F.col(place).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
+    })
+    counts = ["n_lines", "n_removed"]
+    return cut.select(*[f"`{c}`" for c in documents.columns if c.lower() not in counts], *counts)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashtide.checkpoints import stored
+from hashtide.llm.names import unused_name
 
 # Blocks per source: the budget is met to within half a block, 0.05 % of the source.
 BLOCKS = 1024
@@ -114,6 +115,7 @@ def _plan(rows: DataFrame, entropy, max_repeats, budget, seed: int, blocks: int)
 
 def mixed_documents(documents: DataFrame, **targets) -> DataFrame:
     """``documents`` with each row repeated as often as :func:`mix_sources` plans it."""
-    uses = mix_sources(documents, **targets).groupBy("doc_id").agg(F.count("*").cast("int").alias("_uses"))
-    repeated = documents.join(uses, "doc_id").withColumn("_use", F.explode(F.sequence(F.lit(1), F.col("_uses"))))
-    return repeated.select(*[repeated[f"`{c}`"] for c in documents.columns])
+    times, turn = unused_name(documents, "uses"), unused_name(documents, "use")
+    uses = mix_sources(documents, **targets).groupBy("doc_id").agg(F.count("*").cast("int").alias(times))
+    repeated = documents.join(uses, "doc_id").withColumn(turn, F.explode(F.sequence(F.lit(1), F.col(times))))
+    return repeated.select(*[f"`{c}`" for c in documents.columns])

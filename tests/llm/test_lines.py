@@ -62,3 +62,9 @@ def test_equals_brute_force(spark):
 def test_odd_rows(odd_documents, no_documents):
     check(odd_documents.drop("n_words"))
     assert remove_repeated_lines(no_documents).count() == 0
+
+
+def test_columns_named_like_helpers_survive(spark):
+    documents = spark.createDataFrame([(1, "a b", 7, 8, 9), (2, "a b", 5, 6, 4)], "doc_id long, text string, gone int, _gone int, _id int")
+    check(documents)
+    assert sorted(tuple(r)[2:] for r in remove_repeated_lines(documents).collect()) == [(5, 6, 4, 1, 1), (7, 8, 9, 1, 0)]

@@ -54,3 +54,8 @@ def test_odd_rows(odd_documents, no_documents):
         uses[r["doc_id"]] += 1
     assert uses.keys() == {r["doc_id"] for r in odd_documents.collect()}
     assert mix_sources(no_documents).count() == 0
+
+
+def test_columns_named_like_helpers_survive(spark):
+    documents = spark.createDataFrame([(1, "a b", "x", 7, 8)], "doc_id long, text string, source string, uses int, use int")
+    assert [tuple(r) for r in mixed_documents(documents).collect()] == [(1, "a b", "x", 7, 8)]
