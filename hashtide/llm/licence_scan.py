@@ -1,9 +1,11 @@
 """Recognise licences in texts from their sentences.
 
-Sentences of a text are normalised (lower case, letters, digits and inner dots,
-single blanks) and looked up among known licence sentences, which gives a
-sequence of identifiers. Ordered rules then name the licences: a rule is a run
-of identifiers, longer rules come first, and a matched run is used up.
+A text is normalised (lower case, letters, digits and inner dots) with a mark
+where a sentence or a line ends. Known licence sentences are found where they
+lie between two marks, whatever marks are inside them, so wrapped lines, colons
+and semicolons do not hide them. That gives a sequence of identifiers. Ordered
+rules then name the licences: a rule is a run of identifiers, longer rules come
+first, and a matched run is used up.
 
 Only DataFrame functions. A text is handled within its row, so nothing is
 shuffled; texts without any word that licences use are passed over early.
@@ -11,6 +13,8 @@ shuffled; texts without any word that licences use are passed over early.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,26 +84,28 @@ RULES = [
 HINT = r"(?i)licen[cs]e|copyright|permission|redistribut|free software|rights reserved|public domain"
 
 
-def _normalised(sentence: Column) -> Column:
-    plain = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.]+", " ")
-    return F.trim(F.regexp_replace(plain, r"\.(?![\p{L}\p{N}])|(?<![\p{L}\p{N}])\.", ""))
+def _marked(text: Column) -> Column:
+    """Words of a text between single blanks, or line feeds where a sentence or a line ends; also one at each end."""
+    marked = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), r"""[.;:!?]["')\]”’]{0,3}\s""", "\n")
+    plain = F.regexp_replace(marked, r"\.(?![\p{L}\p{N}])|(?<![\p{L}\p{N}])\.", " ")
+    plain = F.regexp_replace(plain, r"[^\p{L}\p{N}.\n]+", " ")
+    return F.regexp_replace(plain, r" ?\n[ \n]*", "\n")
 
 
-def known_sentences(text: Column) -> Column:
-    """Identifiers of the known sentences of a text, in order.
+def _pattern(sentence: str) -> str:
+    """Expression for a known sentence in a marked text."""
+    words = re.findall(r"[^\W_]+(?:\.[^\W_]+)*", sentence.lower())
+    return r"[ \n]".join(map(re.escape, words))
 
-    Lines are joined first where a sentence runs on over a line break, and
-    read on their own where it does not; numbering such as "1." is skipped.
-    """
-    lines = F.split(text, r"\r?\n")
-    ends = r"(?<=[.;:!?])\s+|\n\s*"
-    wrapped = F.split(F.regexp_replace(text, r"[ \t]*\r?\n[ \t/*#>-]*(?=[^\s])", " "), ends)
-    single = F.flatten(F.transform(lines, lambda line: F.split(line, ends)))
-    table = F.create_map(*[F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (form, name)])
-    named = lambda parts: F.filter(F.transform(parts, lambda s: table[_normalised(s)]), lambda x: x.isNotNull())
-    both = F.array(named(single), named(wrapped))
-    # A wrapped text shows its sentences only when joined; a list of single lines only when split.
-    return F.transform(F.array(both), lambda b: F.when(F.size(b[1]) > F.size(b[0]), b[1]).otherwise(b[0]))[0]
+
+def known_sentences(text: Column) -> Column:
+    """Identifiers of the known sentences of a text, in order. Numbering such as "1." is skipped."""
+    patterns = {name: [_pattern(form) for form in forms] for name, forms in SENTENCES.items()}
+    # Of sentences that start alike, the longest counts.
+    every = "|".join(sorted((p for forms in patterns.values() for p in forms), key=len, reverse=True))
+    found = F.regexp_extract_all(_marked(text), F.lit(rf"(?<=\n)(?:{every})(?=\n)"), F.lit(0))
+    named = lambda s: F.coalesce(*[F.when(s.rlike(rf"\A(?:{'|'.join(forms)})\z"), F.lit(name)) for name, forms in patterns.items()])
+    return F.transform(found, named)
 
 
 def licences(sentences: Column) -> Column:

@@ -90,3 +90,21 @@ def test_licences(spark, odd_documents):
     got = {r["doc_id"]: r["licences"] for r in scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {0: ["MIT"], 1: ["MIT"], 2: ["CC-BY-NC-4.0"], 6: ["Apache-2.0", "all-rights-reserved"]}
     assert scan_licences(odd_documents).count() == 0
+
+
+GPL = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# You should have received a copy of the GNU General Public License."""
+
+
+def licences_of(spark, texts):
+    rows = scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    got = {r["doc_id"]: r["licences"] for r in rows}
+    return [got.get(i) for i in range(len(texts))]
+
+
+def test_licence_sentence_with_a_colon_inside(spark):
+    assert licences_of(spark, [GPL]) == [["GPL-3.0-or-later"]]
