@@ -108,3 +108,9 @@ def licences_of(spark, texts):
 
 def test_licence_sentence_with_a_colon_inside(spark):
     assert licences_of(spark, [GPL]) == [["GPL-3.0-or-later"]]
+
+
+def test_wrapped_and_single_line_licences_in_one_text(spark):
+    wrapped = "Licensed under the Apache License,\nVersion 2.0."
+    line = "Files without a full stop\nLicensed under CC BY-NC 4.0.\n\n"
+    assert licences_of(spark, [line + MIT, line + wrapped, MIT + "\n\n" + line]) == [["CC-BY-NC-4.0", "MIT"], ["Apache-2.0", "CC-BY-NC-4.0"], ["CC-BY-NC-4.0", "MIT"]]
