@@ -1,5 +1,7 @@
 import random
+import re
 
+from hashtide.llm import licence_scan
 from hashtide.llm.licence_scan import scan_licences
 from hashtide.llm.main_text import default_model, extract_main_text, label_blocks, leaf_blocks, main_text
 from hashtide.llm.sample_pages import labelled_pages
@@ -35,7 +37,6 @@ def test_article_of_a_page(spark):
 def test_corpus_pages_keep_the_article_only(spark, small):
     """Compared with the text between the article tags, which all these pages have."""
     import html
-    import re
 
     pages = spark.read.parquet(f"{small}/pages.parquet")
     got = {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()}
@@ -114,3 +115,44 @@ def test_wrapped_and_single_line_licences_in_one_text(spark):
     wrapped = "Licensed under the Apache License,\nVersion 2.0."
     line = "Files without a full stop\nLicensed under CC BY-NC 4.0.\n\n"
     assert licences_of(spark, [line + MIT, line + wrapped, MIT + "\n\n" + line]) == [["CC-BY-NC-4.0", "MIT"], ["Apache-2.0", "CC-BY-NC-4.0"], ["CC-BY-NC-4.0", "MIT"]]
+
+
+# The holder is made up for the test.
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are
+met:
+
+   * Redistributions of source code must retain the above copyright
+notice, this list of conditions and the following disclaimer.
+   * Redistributions in binary form must reproduce the above
+copyright notice, this list of conditions and the following disclaimer
+in the documentation and/or other materials provided with the
+distribution.
+   * Neither the name of Example Inc. nor the names of its
+contributors may be used to endorse or promote products derived from
+this software without specific prior written permission."""
+
+
+def test_common_licences(spark):
+    notice = GPL.replace("software:", "software;").replace("Foundation, either", "Foundation; either")
+    want = {
+        BSD: ["BSD-3-Clause"],
+        notice.replace("version 3", "version 2"): ["GPL-2.0-or-later"],
+        GPL.replace("General", "Lesser General"): ["LGPL-3.0-or-later"],
+        GPL.replace("GNU General", "GNU Affero General").replace("This program", "Example"): ["AGPL-3.0-or-later"],
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not": ["MPL-2.0"],
+        "// SPDX-License-Identifier: (MIT OR GPL-2.0+ WITH Classpath-exception-2.0)\nint x;": ["GPL-2.0-or-later", "MIT"],
+        "<!-- SPDX-License-Identifier: EPL-2.0 -->": ["EPL-2.0"],
+        "All\nrights\nreserved.": ["all-rights-reserved"],
+    }
+    assert licences_of(spark, list(want)) == list(want.values())
+
+
+def test_every_known_sentence_and_rule(spark):
+    filled = lambda form: re.sub("<name>|<program>", "Example Inc", form).replace("<the>", "The").replace("<under>", "This work is licensed under the")
+    forms = [(name, filled(form)) for name, some in licence_scan.SENTENCES.items() for form in some]
+    assert [form for _, form in forms if not re.search(licence_scan.HINT, form)] == []
+    rows = [(i, f"Some prose.\n{form}\nMore.") for i, (_, form) in enumerate(forms)]
+    got = {r["doc_id"]: r["sentences"] for r in scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(form, got.get(i)) for i, (name, form) in enumerate(forms) if got.get(i) != [name]] == []
+    assert licences_of(spark, ["\n".join(filled(licence_scan.SENTENCES[x][0]) for x in run) for _, run in licence_scan.RULES]) == [[name] for name, _ in licence_scan.RULES]
