@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Comments, elements without readable text, tags, declarations.
+# Comments, elements without readable text (an svg may close itself), tags, declarations.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|head)\b.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<svg\b(?:"[^"]*"|'[^']*'|[^>"'])*/>"""
+    r"""|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
     re.S | re.I,
 )
@@ -34,6 +35,8 @@ INLINE = frozenset(
     "strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Without an end tag, what follows these is still page text; after a script or style it is code.
+CLOSED = ("noscript", "template", "textarea", "select", "svg", "iframe", "title")
 
 
 class Block(NamedTuple):
@@ -67,12 +70,23 @@ def _text_features(text: str, linked: int) -> list[str]:
     ]
 
 
+def _without_open_ends(page: str) -> str:
+    """The page without the start tags of ``CLOSED`` elements that no end tag follows."""
+    for name in CLOSED:
+        ends = [found.end() for found in re.finditer(rf"</{name}\s*>", page, re.I)]
+        rest = ends[-1] if ends else 0
+        page = page[:rest] + re.sub(rf"""<{name}\b(?:"[^"]*"|'[^']*'|[^>"'])*>""", "", page[rest:], flags=re.I)
+    return page
+
+
 def leaf_blocks(page: str) -> list[Block]:
     """Blocks of a page in order, with character references decoded and white space joined.
 
     Broken markup is read as browsers do in spirit: unknown end tags are
     ignored, a new paragraph ends an open one, and open elements end with the page.
+    The end of the head may be left out, so of a head only the title is skipped as such.
     """
+    page = _without_open_ends(page)
     blocks: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = [("", ())]
     parts: list[str] = []
@@ -110,7 +124,7 @@ def leaf_blocks(page: str) -> list[Block]:
                 if stack[depth][0] == tag:
                     del stack[depth:]
                     break
-        elif tag not in VOID:
+        elif tag not in VOID and tag != "head":
             if stack[-1][0] == "p" or (tag in ("li", "tr", "td", "th", "dt", "dd", "option") and stack[-1][0] == tag):
                 stack.pop()
             stack.append((tag, _context(tag, found[4], stack[-1][1])))

@@ -34,6 +34,17 @@ def test_article_of_a_page(spark):
     assert main_text("<nav>x</nav>" * 3, default_model()) == ""
 
 
+def test_missing_end_tags_keep_the_article():
+    want = main_text(PAGE, default_model())
+    assert want.startswith("Tea & milk")
+    icon = '<svg class="icon" viewBox="0 0 1 1"/>'
+    for page in (
+        PAGE.replace("</head>", ""), PAGE.replace("</head><body>", ""), PAGE.replace("<nav>", f"{icon}<nav>"),
+        PAGE.replace("<nav>", f"{icon}<nav><svg><text>x</text></svg>"), PAGE.replace("<nav>", "<nav><select><option>en"), PAGE.replace("<nav>", "<nav><iframe src='/x'>"),
+    ):
+        assert main_text(page, default_model()) == want, page
+
+
 def test_corpus_pages_keep_the_article_only(spark, small):
     """Compared with the text between the article tags, which all these pages have."""
     import html
