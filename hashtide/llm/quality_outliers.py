@@ -25,10 +25,11 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 # Share of a group's documents that the estimate rests on.
 CORE_SHARE = 0.75
-# Chance of rejecting an ordinary document if its statistics were normal.
+# Chance of rejecting an ordinary document if its statistics were normal. Real ones have longer tails: about 1 in 200 goes.
 TAIL = 1e-7
 # Standard deviations below which a statistic is not judged more finely, in transformed units.
-FLOORS = {"length": 0.05, "symbols": 0.05, "lines": 0.1, "phrases": 0.1}
+# Among documents without symbols, one with more than about 3.5 % symbols goes.
+FLOORS = {"length": 0.05, "symbols": 0.03, "lines": 0.1, "phrases": 0.1}
 STATS = list(FLOORS)
 
 

@@ -44,7 +44,8 @@ def test_separates_labelled_documents(spark, small, documents):
     labels = spark.read.parquet(f"{small}/labels.parquet")
     rows = judge_quality(documents).where("not base_failed").join(labels, "doc_id").select("quality", "kept").collect()
     kept = {q: np.mean([r["kept"] for r in rows if r["quality"] == q]) for q in (0, 1)}
-    assert kept[1] > 0.97 and kept[0] < 0.5, kept
+    # In groups of two to seven documents junk can be a third or more, and then is no outlier.
+    assert kept[1] > 0.97 and kept[0] < 0.1, kept
 
 
 def test_estimate_withstands_a_fifth_of_outliers(spark):
@@ -61,3 +62,11 @@ def test_symbol_junk_goes_and_prose_stays(spark):
     rows = [(i, prose("###") if i % 10 == 0 else prose(), "en", "s") for i in range(200)]
     kept = {r["doc_id"] for r in keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
     assert kept == {i for i in range(200) if i % 10}
+
+
+def test_thin_symbol_junk_goes_and_a_few_symbols_stay(spark):
+    rng = random.Random(3)
+    prose = lambda every: " ".join("".join(rng.choices("aeilnorst", k=rng.randint(2, 9))) + "$" * (i % every == 0) for i in range(1, 201))
+    rows = [(i, prose({0: 3, 1: 40}.get(i % 10, 1000)), "en", "s") for i in range(200)]
+    kept = {r["doc_id"] for r in keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert kept == {i for i in range(200) if i % 10}
