@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashtide.llm import byte_bpe, licence_scan, main_text, near_lines, quality_outliers, repeated_passages
-from hashtide.llm import simhash_links, source_mixing, url_filter, vector_graph
+from hashtide.llm import byte_bpe, licence_scan, main_text, metric_tree, near_lines, phrases, quality_outliers
+from hashtide.llm import repeated_passages, simhash_links, source_mixing, url_filter, vector_graph, whitening
 
 # Host and path rules that decide before the language model does.
 URL_RULES = [
@@ -73,3 +73,18 @@ def licence_findings(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of each document and the near-duplicate group it belongs to."""
     return simhash_links.simhash_groups(_table(spark, folder, "documents"))
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's coordinates along the four leading components, scaled to unit variance."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of two or three words in each language."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def exact_vector_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors, by whole-number inner product, of every fiftieth vector."""
+    return metric_tree.exact_nearest(_table(spark, folder, "embeddings"), "vec_id % 50 = 0", count=5)
