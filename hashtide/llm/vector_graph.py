@@ -4,7 +4,7 @@ Vectors are dealt into shards of bounded size, and one graph is built per
 shard. A node's neighbours are proposed by greedy searches in the graph so
 far and then pruned: the nearest candidate is kept, and candidates much closer
 to it than to the node are dropped, so edges stay few and point in all
-directions. Queries run a beam search in every shard, in blocks, and the best
+directions. Queries run a beam search in every shard, and the best
 of all shards are compared on the original vectors.
 
 Largest inner product becomes smallest distance by one more component, which
@@ -14,41 +14,40 @@ number of copies is found together.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashtide.checkpoints import stored
+from hashtide.llm.vectors import SHARD_ROWS_SCHEMA, matrix, search_shards
 
 # Vectors of one graph, which bounds a task's memory; and the least number of graphs, for parallel work.
-SHARD_ROWS = 50_000
+SHARD_ROWS = 10_000
 MIN_SHARDS = 6
-QUERY_BLOCK = 2048
 DEGREE = 32
 BEAM = 64
 # Edges to points closer than this factor to an already kept neighbour are pruned.
 RELAX = 1.2
 
 
-def _distances(points: np.ndarray, rows: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Squared distances, up to a constant per row, from each row's point to ``points[ids]``."""
-    near = points[ids]
-    return np.einsum("qcd,qcd->qc", near, near) - 2 * np.matmul(near, rows[:, :, None])[:, :, 0]
+def _distances(points: np.ndarray, sizes: np.ndarray, rows: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Squared distances, up to a constant per row, from each row's point to ``points[ids]``, whose squared lengths are ``sizes``."""
+    return sizes[ids] - 2 * np.matmul(points[ids], rows[:, :, None])[:, :, 0]
 
 
-def beam_search(points: np.ndarray, graph: np.ndarray, rows: np.ndarray, beam: int, entries: np.ndarray) -> np.ndarray:
+def beam_search(points: np.ndarray, sizes: np.ndarray, graph: np.ndarray, rows: np.ndarray, beam: int, entries: np.ndarray) -> np.ndarray:
     """The ``beam`` nodes nearest to each row that a best-first walk from ``entries`` finds, nearest first; -1 pads.
 
-    ``graph`` holds each node's neighbours, padded with -1. All rows walk at once.
+    ``graph`` holds each node's neighbours, padded with -1, and ``sizes`` the
+    squared lengths of ``points``; with zeros instead, the largest inner product
+    is nearest. All rows walk at once.
     """
     count = len(rows)
     ids = np.full((count, beam), -1, np.int64)
     start = entries[:beam]
     ids[:, : len(start)] = start
-    far = np.where(ids >= 0, _distances(points, rows, np.maximum(ids, 0)), np.inf)
+    far = np.where(ids >= 0, _distances(points, sizes, rows, np.maximum(ids, 0)), np.inf)
     done = ids < 0
     while True:
         open_far = np.where(done, np.inf, far)
@@ -59,7 +58,7 @@ def beam_search(points: np.ndarray, graph: np.ndarray, rows: np.ndarray, beam: i
         done[alive, pick[alive]] = True
         offered = graph[ids[alive, pick[alive]]]
         fresh = (offered >= 0) & ~(offered[:, :, None] == ids[alive][:, None, :]).any(axis=2)
-        new_far = np.where(fresh, _distances(points, rows[alive], np.maximum(offered, 0)), np.inf)
+        new_far = np.where(fresh, _distances(points, sizes, rows[alive], np.maximum(offered, 0)), np.inf)
         all_ids, all_far = np.hstack([ids[alive], offered]), np.hstack([far[alive], new_far])
         all_done = np.hstack([done[alive], ~fresh])
         best = np.argpartition(all_far, beam - 1, axis=1)[:, :beam]
@@ -94,14 +93,14 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, offered: np.ndarray, deg
 
 def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM, relax: float = RELAX) -> np.ndarray:
     """Neighbours of every point (padded with -1). Points join in growing batches, each searching the graph so far."""
-    n = len(points)
+    n, sizes = len(points), (points**2).sum(axis=1)
     graph = np.full((n, degree), -1, np.int64)
     joined = min(n, 2 * beam)
     nodes = np.arange(joined)
     graph[:joined] = robust_prune(points, nodes, np.tile(nodes, (joined, 1)), degree, relax)
     while joined < n:
         batch = np.arange(joined, min(n, 2 * joined, joined + 1024))
-        found = beam_search(points, graph, points[batch], beam, np.arange(1))
+        found = beam_search(points, sizes, graph, points[batch], beam, np.arange(1))
         graph[batch] = robust_prune(points, batch, np.hstack([found, _peers(points, batch, degree)]), degree, relax)
         # Edges back; a node with too many prunes them again.
         ends, starts = graph[batch].ravel(), np.repeat(batch, degree)
@@ -137,40 +136,48 @@ def _peers(points: np.ndarray, batch: np.ndarray, count: int) -> np.ndarray:
 
 
 def _lifted(vectors: np.ndarray) -> np.ndarray:
-    """Vectors with one more component, so that all have the same length."""
+    """Vectors with one more component, so that all lie on a sphere.
+
+    The component counts from the sphere's pole, where it is small for short
+    vectors, so one very long vector does not round away what tells the others apart.
+    """
     size = (vectors.astype(np.float64) ** 2).sum(axis=1)
-    return np.hstack([vectors, np.sqrt(np.maximum(size.max() - size, 0))[:, None]]).astype(np.float32)
+    top = size.max()
+    return np.hstack([vectors, (size / (np.sqrt(top) + np.sqrt(top - size)))[:, None]]).astype(np.float32)
 
 
 def _build(degree: int, beam: int, relax: float):
     def run(table: pa.Table) -> pa.Table:
         ids = table.column("vec_id").to_numpy()
-        vectors = np.stack(table.column("embedding").to_numpy(zero_copy_only=False)).astype(np.float32)
         order = np.argsort(ids, kind="stable")
-        points = _lifted(vectors[order])
-        graph = build_graph(points, degree, beam, relax).astype(np.int32)
-        row = {"shard": [table.column("shard")[0].as_py()], "ids": [ids[order].tobytes()], "points": [points.tobytes()], "graph": [graph.tobytes()]}
-        return pa.table(row, pa.schema([("shard", pa.int32()), ("ids", pa.binary()), ("points", pa.binary()), ("graph", pa.binary())]))
+        vectors = matrix(table.column("embedding")).astype(np.float32)[order]
+        graph = build_graph(_lifted(vectors), degree, beam, relax).astype(np.int32)
+        return pa.table({
+            "shard": pa.array([table.column("shard")[0].as_py()], pa.int32()), "no": pa.array([0], pa.int32()),
+            "ids": [ids[order].tobytes()], "points": [vectors.tobytes()], "links": [graph.tobytes()], "ranges": pa.array([None], pa.binary()),
+        })
 
     return run
 
 
-def _search(count: int, degree: int, beam: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids = np.frombuffer(row["ids"], np.int64)
-                points = np.frombuffer(row["points"], np.float32).reshape(len(ids), -1)
-                graph = np.frombuffer(row["graph"], np.int32).reshape(len(ids), degree)
-                vectors = np.array([q["embedding"] for q in row["queries"]], np.float32)
-                asked = np.hstack([vectors, np.zeros((len(vectors), 1), np.float32)])
-                for at in range(0, len(asked), 512):
-                    found = beam_search(points, graph, asked[at : at + 512], max(beam, count), np.arange(1))[:, :count]
-                    some = found >= 0
-                    who = np.repeat([q["vec_id"] for q in row["queries"][at : at + 512]], some.sum(axis=1))
-                    yield pa.RecordBatch.from_arrays([pa.array(who, pa.int64()), pa.array(ids[found[some]])], ["query_id", "node"])
+def _open(count: int, degree: int, beam: int):
+    """Opener of a shard's graph for searches of ``count`` results."""
 
-    return run
+    def start(rows: list[dict]):
+        ids = np.frombuffer(rows[0]["ids"], np.int64)
+        points = np.frombuffer(rows[0]["points"], np.float32).reshape(len(ids), -1)
+        graph = np.frombuffer(rows[0]["links"], np.int32).reshape(len(ids), degree)
+        # Long vectors have large inner products with many queries, but few edges lead to them.
+        longest = np.argsort(-(points.astype(np.float64) ** 2).sum(axis=1), kind="stable")[: beam // 2]
+
+        def answer(queries: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+            found = beam_search(points, np.zeros(len(ids), np.float32), graph, vectors, max(beam, count), longest)[:, :count]
+            some = found >= 0
+            return pa.RecordBatch.from_arrays([pa.array(np.repeat(queries, some.sum(axis=1))), pa.array(ids[found[some]])], ["query_id", "node"])
+
+        return answer
+
+    return start
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -198,18 +205,9 @@ def nearest_vectors(
     members = stored(known.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.array_sort(F.collect_list("vec_id")).alias("members")), "vector-nodes")
     shards = max(MIN_SHARDS, -(-members.count() // shard_rows))
     dealt = members.select(F.col("node").alias("vec_id"), "embedding", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("shard"))
-    index = stored(
-        dealt.groupBy("shard").applyInArrow(_build(degree, beam, relax), "shard int, ids binary, points binary, graph binary"), "vector-index"
-    )
+    index = stored(dealt.groupBy("shard").applyInArrow(_build(degree, beam, relax), SHARD_ROWS_SCHEMA), "vector-index")
     asked = vectors.where(query_filter)
-    blocks = max(1, -(-asked.count() // QUERY_BLOCK))
-    queries = (
-        asked.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
-        .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    )
-    found = index.join(queries, "shard").repartition(shards * blocks, "shard", "block").select("ids", "points", "graph", "queries")
-    found = found.mapInArrow(_search(count + 1, degree, beam), "query_id long, node long")
+    found = search_shards(index, asked, shards, _open(count + 1, degree, beam), np.float32, "query_id long, node long")
     product = F.aggregate(
         F.zip_with("query", "embedding", lambda a, b: a.cast("double") * b.cast("double")), F.lit(0.0), lambda total, x: total + x
     )

@@ -1,5 +1,6 @@
 import numpy as np
 
+from hashtide.llm import vector_graph
 from hashtide.llm.vector_graph import nearest_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -44,3 +45,19 @@ def test_few_and_no_vectors(spark):
     assert nearest_vectors(spark.createDataFrame([], SCHEMA), "true").count() == 0
     assert nearest_vectors(spark.createDataFrame([(1, [1.0], 0)], SCHEMA), "true").count() == 0
     assert nearest_vectors(spark.createDataFrame([(1, [1.0], 0), (2, [2.0], 0)], SCHEMA), "true").count() == 2
+
+
+def test_recall_on_a_full_shard_with_one_long_vector(spark):
+    """Made-up vectors without any structure, the hardest kind, and one 3,000 times longer than the rest."""
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(vector_graph.SHARD_ROWS, 64)).astype(np.float32)
+    vectors[77] *= 3000
+    graph = vector_graph.build_graph(vector_graph._lifted(vectors)).astype(np.int32)
+    ids = np.arange(len(vectors))
+    search = vector_graph._open(20, vector_graph.DEGREE, vector_graph.BEAM)([{"ids": ids.tobytes(), "points": vectors.tobytes(), "links": graph.tobytes()}])
+    asked = rng.normal(size=(200, 64)).astype(np.float32)
+    got = np.array(search(np.arange(200), asked).column("node")).reshape(200, 20)
+    want = np.argsort(-(asked.astype(float) @ vectors.T.astype(float)), axis=1)[:, :20]
+    assert np.mean([len(set(a) & set(b)) / 20 for a, b in zip(got, want)]) >= 0.9
+    # The long vector has the largest inner product with every query on its side.
+    assert all(a[0] == 77 for a, b in zip(got, want) if b[0] == 77)
