@@ -132,9 +132,9 @@ for kind in ("", "-NonCommercial", "-ShareAlike", "-NoDerivatives", "-NonCommerc
         RULES.append((f"CC-{short}-{version}", [key]))
 # Every known sentence has one of these words.
 HINT = r"(?i)licen[cs]e|copyright|permission|redistribut|free\W+software|rights\W+reserved|public\W+domain|creative\W+commons|gplv|cc0|advertising"
-# A licence expression as in "SPDX-License-Identifier: (MIT OR Apache-2.0)".
-_ID = r"[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?"
-EXPRESSION = rf"(?i)SPDX-License-Identifier:[ \t]*(\(*{_ID}\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*{_ID}\)*)*)"
+# A line such as "SPDX-License-Identifier: (MIT OR Apache-2.0)", and one licence identifier in it.
+EXPRESSION = r"(?i)SPDX-License-Identifier:[ \t]*([^\r\n]*)"
+IDENTIFIER = r"^[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?"
 
 
 def _marked(text: Column) -> Column:
@@ -151,10 +151,29 @@ def _pattern(sentence: str) -> str:
     return "".join(VARIABLE.get(part) or re.escape(part.lower()) + GAP for part in parts).removesuffix(GAP)
 
 
+def _expression_ids(line: Column) -> Column:
+    """Identifiers of a licence expression, in order; whatever follows the expression is passed over.
+
+    Identifiers and operators take turns. The expression ends at the first word
+    that is out of turn or, like "MIT.", goes on after its identifier.
+    """
+    words = F.filter(F.split(F.translate(line, "()\t", "   "), " +"), lambda w: w != "")
+    fits = lambda w, i: F.when(i % 2 == 0, w.rlike(IDENTIFIER + "$")).otherwise(F.upper(w).isin("AND", "OR", "WITH"))
+
+    def named(w: Column, end: Column) -> Column:
+        exception = lambda i: F.coalesce(F.upper(F.get(w, i - 1)) == "WITH", F.lit(False))
+        return F.transform(w, lambda x, i: F.when((i <= end) & (i % 2 == 0) & ~exception(i), F.regexp_extract(x, IDENTIFIER, 0)).otherwise(""))
+
+    def read(w: Column) -> Column:
+        ends = F.transform(w, lambda x, i: F.when(~fits(x, i), i))
+        return F.transform(F.array(F.coalesce(F.array_min(ends), F.size(w))), lambda end: named(w, end))[0]
+
+    return F.filter(F.transform(F.array(words), read)[0], lambda x: x != "")
+
+
 def _declared(text: Column) -> Column:
     """Licence identifiers in the SPDX lines of a text, in order; exceptions after WITH are left out."""
-    bare = lambda line: F.regexp_replace(F.regexp_replace(line, rf"(?i)[ \t]+WITH[ \t]+{_ID}", ""), r"[()]", "")
-    ids = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(EXPRESSION), F.lit(1)), lambda line: F.split(bare(line), r"(?i)[ \t]+(?:AND|OR)[ \t]+")))
+    ids = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(EXPRESSION), F.lit(1)), _expression_ids))
     ids = F.transform(ids, lambda x: F.regexp_replace(x, r"(?i)^([AL]?GPL-[0-9.]+)\+$", "$1-or-later"))
     return F.filter(ids, lambda x: ~F.upper(x).isin("NONE", "NOASSERTION"))
 
@@ -185,7 +204,7 @@ def licences(sentences: Column) -> Column:
             F.when(hit, F.concat(state["found"], F.array(rule["name"]))).otherwise(state["found"]).alias("found"),
         )
 
-    declared = F.transform(F.filter(sentences, lambda s: s.startswith("spdx:")), lambda s: F.substring(s, 6, 1000))
+    declared = F.transform(F.filter(sentences, lambda s: s.startswith("spdx:")), lambda s: F.substr(s, F.lit(6)))
     return F.aggregate(rules, start, apply, lambda state: F.array_sort(F.array_distinct(F.concat(state["found"], declared))))
 
 
