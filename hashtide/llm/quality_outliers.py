@@ -62,8 +62,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     Keeps ``doc_id``, ``lang`` and ``source``.
     """
     text = F.coalesce("text", F.lit(""))
-    bare = F.regexp_replace(text, f"^[{BLANKS}]+|[{BLANKS}]+$", "")
-    words = F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, f"[{BLANKS}]+"))
+    words = F.filter(F.split(text, f"[{BLANKS}]+"), lambda word: word != "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
     counts = _let(
         words,

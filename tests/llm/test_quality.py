@@ -1,5 +1,6 @@
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -70,3 +71,11 @@ def test_thin_symbol_junk_goes_and_a_few_symbols_stay(spark):
     rows = [(i, prose({0: 3, 1: 40}.get(i % 10, 1000)), "en", "s") for i in range(200)]
     kept = {r["doc_id"] for r in keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
     assert kept == {i for i in range(200) if i % 10}
+
+
+def test_long_runs_of_blanks_take_no_time(spark):
+    blanks = " \t" * 500_000
+    rows = [(1, f"a{blanks}b", "en", "s"), (2, blanks, "en", "s"), (3, f"{blanks}{'word ' * 60}{blanks}", "en", "s")]
+    start = time.monotonic()
+    check_counts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert time.monotonic() - start < 60
