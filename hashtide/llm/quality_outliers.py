@@ -14,6 +14,7 @@ Everything is DataFrame and SQL functions. Text statistics stay inside the row
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,9 @@ TAIL = 1e-7
 # Among documents without symbols, one with more than about 3.5 % symbols goes.
 FLOORS = {"length": 0.05, "symbols": 0.03, "lines": 0.1, "phrases": 0.1}
 STATS = list(FLOORS)
+COHORT_FILES = 4
+# A group's estimate has settled when a step lowers the logarithm of its determinant by no more than this.
+SETTLED = 1e-3
 
 
 def _let(value: Column, body) -> Column:
@@ -135,9 +139,14 @@ def _distance() -> Column:
     return sum(parts[1:], parts[0])
 
 
+def _per_cohort(table: DataFrame, name: str) -> DataFrame:
+    """A table with one row per group, stored in a few files, so that its size on disk tells how small it is."""
+    return stored(table.coalesce(COHORT_FILES), name)
+
+
 def _core(measured: DataFrame, core_share: float) -> DataFrame:
     """The closest ``core_share`` of each group by the column ``d``."""
-    cuts = stored(measured.groupBy("cohort").agg(F.percentile_approx("d", core_share, 2000).alias("cut")), "cohort-cuts")
+    cuts = _per_cohort(measured.groupBy("cohort").agg(F.percentile_approx("d", core_share, 2000).alias("cut")), "cohort-cuts")
     return measured.join(cuts, "cohort").where("d <= cut")
 
 
@@ -146,8 +155,8 @@ def fit_cohorts(vectors: DataFrame, core_share: float = CORE_SHARE) -> DataFrame
 
     Starts from the documents nearest to the medians, then repeats
     concentration steps: estimate from the core, take the closest documents as
-    the new core. No step raises the determinant, and the loop ends when it
-    stops falling. The work per step is two sums per group, whatever its size.
+    the new core. The determinant falls with each step, and a group is done when
+    its own stops falling. The work per step is two sums per group, whatever its size.
     Tables per group are stored before they are joined: Spark then knows their
     size and broadcasts them if they are small, so no group's rows have to meet
     in one task.
@@ -156,17 +165,19 @@ def fit_cohorts(vectors: DataFrame, core_share: float = CORE_SHARE) -> DataFrame
     inner = _chi_square_bound(1 - core_share, freedom)
     scale = core_share / (1 - _chi_square_tail(inner, freedom + 2))
     quartiles = vectors.groupBy("cohort").agg(*[F.percentile_approx(s, [0.25, 0.5, 0.75], 2000).alias(f"q_{s}") for s in STATS])
-    quartiles = stored(quartiles, "cohort-quartiles")
+    quartiles = _per_cohort(quartiles, "cohort-quartiles")
     off = lambda s: (F.col(s) - F.col(f"q_{s}")[1]) / (F.col(f"q_{s}")[2] - F.col(f"q_{s}")[0] + FLOORS[s])
     start = vectors.join(quartiles, "cohort").withColumn("d", sum((F.pow(off(s), 2.0) for s in STATS), F.lit(0.0)))
-    fitted, before = stored(_moments(_core(start, core_share), scale), "cohorts"), math.inf
+    fitted, settled = _per_cohort(_moments(_core(start, core_share), scale), "cohorts"), []
     while True:
-        size = fitted.agg(F.sum("log_det")).first()[0]
-        if size is None or size > before - 1e-3 * fitted.count():
-            return fitted
-        before = size
         measured = vectors.join(fitted, "cohort").withColumn("d", _distance()).select("cohort", "d", *STATS)
-        fitted = stored(_moments(_core(measured, core_share), scale), "cohorts")
+        again = _moments(_core(measured, core_share), scale).join(fitted.select("cohort", F.col("log_det").alias("before")), "cohort")
+        again = _per_cohort(again, "cohorts")
+        falls = F.col("before") - F.col("log_det") > SETTLED
+        settled.append(again.where(~falls).drop("before"))
+        fitted = again.where(falls).drop("before")
+        if fitted.isEmpty():
+            return _per_cohort(reduce(DataFrame.unionByName, settled), "cohorts")
 
 
 def judge_quality(documents: DataFrame, core_share: float = CORE_SHARE, tail: float = TAIL) -> DataFrame:

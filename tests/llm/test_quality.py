@@ -79,3 +79,33 @@ def test_long_runs_of_blanks_take_no_time(spark):
     start = time.monotonic()
     check_counts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
     assert time.monotonic() - start < 60
+
+
+def plain_estimate(x, share=quality_outliers.CORE_SHARE):
+    """Concentration steps over one group in memory: centre and covariance, floors included."""
+    floors = np.array(list(quality_outliers.FLOORS.values()))
+    inner = quality_outliers._chi_square_bound(1 - share, x.shape[1])
+    scale = share / (1 - quality_outliers._chi_square_tail(inner, x.shape[1] + 2))
+    nearest = lambda d: x[d <= np.sort(d)[int(np.ceil(share * len(d))) - 1]]
+    low, middle, high = (np.sort(x, axis=0)[int(np.ceil(q * len(x))) - 1] for q in (0.25, 0.5, 0.75))
+    core, before = nearest((((x - middle) / (high - low + floors)) ** 2).sum(axis=1)), np.inf
+    while True:
+        mean, cov = core.mean(axis=0), np.cov(core.T, bias=True) * scale + np.diag(floors**2)
+        if before - np.linalg.slogdet(cov)[1] <= quality_outliers.SETTLED:
+            return mean, cov
+        before = np.linalg.slogdet(cov)[1]
+        core = nearest(np.einsum("ij,jk,ik->i", x - mean, np.linalg.inv(cov), x - mean))
+
+
+def test_estimates_equal_plain_concentration_steps(spark):
+    rng = np.random.default_rng(6)
+    groups = {f"g{k}": rng.normal(size=(150 + 60 * k, 4)) @ rng.normal(size=(4, 4)) + rng.normal(size=4) * 3 for k in range(6)}
+    for x in groups.values():
+        x[::7] += rng.normal(size=4) * 8
+    rows = [(k, *map(float, v)) for k, x in groups.items() for v in x]
+    fitted = quality_outliers.fit_cohorts(spark.createDataFrame(rows, ["cohort", *quality_outliers.STATS])).collect()
+    assert {r["cohort"] for r in fitted} == groups.keys()
+    for r in fitted:
+        mean, cov = plain_estimate(groups[r["cohort"]])
+        inverse = np.array([[r[f"w{i}{j}"] if j <= i else 0.0 for j in range(4)] for i in range(4)])
+        assert np.allclose([r[f"m{i}"] for i in range(4)], mean) and np.allclose(inverse.T @ inverse, np.linalg.inv(cov))
