@@ -122,8 +122,8 @@ def _lang_hashes(hasher: WordHasher, langs: pa.Array) -> np.ndarray:
     return hasher.words(data, offsets[:-1], offsets[1:]) if len(data) else np.zeros(len(langs), np.uint64)
 
 
-def _count(sizes: range, overlap: int, frequent):
-    """Counter of the phrases of some sizes in distinct chunks; ``frequent`` is the shared bit table for their parts."""
+def _count(size: int, overlap: int, frequent):
+    """Counter of the phrases of ``size`` words in distinct chunks; ``frequent`` is the shared bit table for their parts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -142,22 +142,19 @@ def _count(sizes: range, overlap: int, frequent):
             langs = _lang_hashes(hasher, batch.column("lang"))[text]
             ended = np.concatenate([[0], np.cumsum(words.last)])
             found = []
-            for size in sizes:
-                start = np.flatnonzero(own[: count - size + 1])
-                start = start[ended[start + size - 1] == ended[start]]
-                if table is not None:
-                    place = _phrase_hashes(hasher, words, langs, size - 1)
-                    marked = lambda p: table[(p >> np.uint64(3)).astype(np.int64)] >> (p & np.uint64(7)).astype(np.uint8) & 1 == 1
-                    start = start[marked(place[start]) & marked(place[start + 1])]
-                for at in range(0, len(start), SPELLED):
-                    s = start[at : at + SPELLED]
-                    found.append(pa.table({
-                        "lang": batch.column("lang").take(pa.array(text[s])), "size": pa.array(np.full(len(s), size, np.int32)),
-                        "phrase": _strings(words.data, words.starts[s], words.ends[s + size - 1]), "times": pa.array(times[text[s]]),
-                    }))
+            start = np.flatnonzero(own[: max(count - size + 1, 0)])
+            start = start[ended[start + size - 1] == ended[start]]
+            if table is not None:
+                place = _phrase_hashes(hasher, words, langs, size - 1)
+                marked = lambda p: table[(p >> np.uint64(3)).astype(np.int64)] >> (p & np.uint64(7)).astype(np.uint8) & 1 == 1
+                start = start[marked(place[start]) & marked(place[start + 1])]
+            for at in range(0, len(start), SPELLED):
+                s = start[at : at + SPELLED]
+                phrases = _strings(words.data, words.starts[s], words.ends[s + size - 1])
+                found.append(pa.table([batch.column("lang").take(pa.array(text[s])), phrases, pa.array(times[text[s]])], ["lang", "phrase", "times"]))
             if found:
-                summed = pa.concat_tables(found).group_by(["lang", "size", "phrase"]).aggregate([("times", "sum")])
-                yield from summed.select(["lang", "size", "phrase", "times_sum"]).rename_columns(["lang", "size", "phrase", "times"]).to_batches()
+                summed = pa.concat_tables(found).group_by(["lang", "phrase"]).aggregate([("times", "sum")])
+                yield from summed.select(["lang", "phrase", "times_sum"]).rename_columns(["lang", "phrase", "times"]).to_batches()
 
     return run
 
@@ -193,15 +190,17 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, max_words
     chunks = texts.mapInArrow(_chunks(overlap, CHUNK_WORDS), "lang string, chunk string")
     chunks = stored(chunks.groupBy("lang", "chunk").agg(F.count(F.lit(1)).alias("times")), "distinct-chunks")
 
-    def counted(sizes: range, frequent=None) -> DataFrame:
-        found = chunks.mapInArrow(_count(sizes, overlap, frequent), "lang string, size int, phrase string, times long")
-        return found.groupBy("lang", "size", "phrase").agg(F.sum("times").alias("a"))
+    def counted(size: int, frequent=None) -> DataFrame:
+        found = chunks.mapInArrow(_count(size, overlap, frequent), "lang string, phrase string, times long")
+        # Summed per batch already. Most phrases are rare, so a second sum before the shuffle would cost more than it saves.
+        found = found.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("times").alias("a"))
+        return found.select("lang", F.lit(size).alias("size"), "phrase", "a")
 
-    words = stored(counted(range(1, 2)), "word-counts")
+    words = stored(counted(1), "word-counts")
     levels = [words.where(F.col("a") >= min_count)]
     for size in range(2, max_words + 1):
         shared = documents.sparkSession.sparkContext.broadcast(_bit_table(levels[-1]))
-        levels.append(stored(counted(range(size, size + 1), shared).where(F.col("a") >= min_count), "frequent-phrases"))
+        levels.append(stored(counted(size, shared).where(F.col("a") >= min_count), "frequent-phrases"))
     every = levels[0]
     for level in levels[1:]:
         every = every.unionByName(level)
