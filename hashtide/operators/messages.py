@@ -36,20 +36,20 @@ def split_frames(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def with_decoded(envelopes: DataFrame, fields: tuple[str, ...] = RECORD_FIELDS) -> DataFrame:
+def with_decoded(envelopes: DataFrame, fields: tuple[str, ...] = RECORD_FIELDS, codec: str = "arrow") -> DataFrame:
     """Adds ``rec`` (a struct of the decoded ``fields``, null when undecodable) and ``error``.
 
     The body decoder only sees values whose header is intact, and runs once
     per row however many record fields are read later.
     """
     body = F.when(frame_error("value").isNull(), frame_body("value"))
-    decoded = envelopes.withColumn("rec", decode_body(body, fields))
+    decoded = envelopes.withColumn("rec", decode_body(body, fields, codec))
     return decoded.withColumn("error", decode_error("value", "rec"))
 
 
-def decode_records(envelopes: DataFrame) -> DataFrame:
+def decode_records(envelopes: DataFrame, codec: str = "arrow") -> DataFrame:
     """One row per message: author (key as UTF-8), the record fields, and an error code."""
-    return with_decoded(envelopes).select(
+    return with_decoded(envelopes, codec=codec).select(
         "partition",
         "offset",
         utf8_text("key").alias("author"),
@@ -88,13 +88,13 @@ def corrupt_fallback(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def encode_records(records: DataFrame, schema_id: int = DEFAULT_SCHEMA_ID) -> DataFrame:
+def encode_records(records: DataFrame, schema_id: int = DEFAULT_SCHEMA_ID, codec: str = "arrow") -> DataFrame:
     """Author-keyed records to envelopes: UTF-8 author key, framed Avro value."""
     return records.select(
         "id",
         "received_at",
         F.encode("author", "UTF-8").alias("key"),
-        encode_frame("dt", "id", "text", "hashtags", schema_id).alias("value"),
+        encode_frame("dt", "id", "text", "hashtags", schema_id, codec).alias("value"),
     )
 
 
