@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hashtide.operators.changelog import arrival_rank, count_message_parse, latest_per_partition, latest_totals
 from hashtide.schemas import BAD_JSON, NULL_VALUE
-from hashtide.streaming.sinks import batch_folder, write_small_json
+from hashtide.streaming.sinks import batch_folder, path_exists, write_small_json
 
 TARGET_SCHEMA = T.StructType(
     [
@@ -32,14 +32,9 @@ TARGET_SCHEMA = T.StructType(
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_target(spark: SparkSession, path: str) -> DataFrame:
     """The merged table: one row per (hashtag, window_start) with the latest total."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], TARGET_SCHEMA)
     return _latest_with_position(spark.read.schema(TARGET_SCHEMA).parquet(path).select(*TARGET_SCHEMA.names))
 

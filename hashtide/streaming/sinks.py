@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from collections.abc import Callable, Sequence
@@ -95,8 +96,6 @@ def write_small_json(spark: SparkSession, path: str, records: list[dict]) -> Non
     For per-batch bookkeeping (counts, failures) a direct file write through
     the cluster's file system avoids starting a Spark job for a few bytes.
     """
-    import json
-
     jvm = spark._jvm
     target = jvm.org.apache.hadoop.fs.Path(path)
     fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -107,6 +106,24 @@ def write_small_json(spark: SparkSession, path: str, records: list[dict]) -> Non
         out.close()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def read_small_json(spark: SparkSession, path: str) -> list[dict]:
+    """Records of a file that ``write_small_json`` wrote; none if there is no such file."""
+    if not path_exists(spark, path):
+        return []
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    source = target.getFileSystem(spark._jsc.hadoopConfiguration()).open(target)
+    try:
+        text = spark._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+    return [json.loads(line) for line in text.splitlines()]
+
+
 class FanOut:
     """A ``foreachBatch`` function handing each micro-batch to several sinks in order.
 
@@ -116,7 +133,7 @@ class FanOut:
     remaining sinks still receive the batch, and the stream keeps running
     unless ``fail_fast`` is set. With ``failure_log`` the failures of each
     batch are also written to that folder (JSON lines), so they survive a
-    driver restart.
+    driver restart and ``catch_up`` can hand a sink what it missed.
     """
 
     def __init__(
@@ -127,6 +144,7 @@ class FanOut:
         self.failure_log = failure_log
         self.fail_fast = fail_fast
         self.failures: list[tuple[str, int, str]] = []
+        self.started = False
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.persist:
@@ -140,9 +158,11 @@ class FanOut:
                     log.warning("sink %s failed on batch %d: %s", name, batch_id, exc)
                     failed.append((name, batch_id, str(exc)))
             self.failures.extend(failed)
-            if failed and self.failure_log:
+            # The first batch of a run may be a replay, whose earlier failures no longer hold.
+            if self.failure_log and (failed or not self.started):
                 records = [{"sink": n, "batch_id": b, "error": e} for n, b, e in failed]
                 write_small_json(batch.sparkSession, f"{self.failure_log.rstrip('/')}/batch-{batch_id:012d}.json", records)
+            self.started = True
             if failed and self.fail_fast:
                 raise RuntimeError(f"sinks failed on batch {batch_id}: {[f[0] for f in failed]}")
         finally:
@@ -150,6 +170,38 @@ class FanOut:
                 batch.unpersist()
 
 
+DELIVERY_SCHEMA = "sink string, batch_id long, error string"
+TOPIC_SCHEMA = "id bigint, received_at timestamp, timestamp timestamp, key binary, value binary"
+
+
+def deliveries(spark: SparkSession, failure_log: str) -> DataFrame:
+    """``(sink, batch_id, error)`` of refused batches; a row without an error tells that the sink has got the batch since."""
+    return spark.read.schema(DELIVERY_SCHEMA).json(failure_log)
+
+
+def missed_batches(spark: SparkSession, failure_log: str, name: str) -> list[int]:
+    """Batches that the sink refused and has not got since, in order."""
+    per_batch = deliveries(spark, failure_log).where(F.col("sink") == name).groupBy("batch_id")
+    open_ = per_batch.agg(F.bool_and(F.col("error").isNotNull()).alias("missed")).where("missed")
+    return sorted(r["batch_id"] for r in open_.collect())
+
+
+def catch_up(spark: SparkSession, name: str, sink: Sink, topic_path: str, failure_log: str) -> list[int]:
+    """Hand a sink the batches it missed, oldest first, and return their numbers.
+
+    The envelopes come from the topic folder that ingest wrote. Each delivery
+    is noted in the failure log before the next, so a second run delivers
+    nothing, and a run that was stopped goes on where it ended. Only the batch
+    under way at that moment is handed over again, with the same number.
+    """
+    done = missed_batches(spark, failure_log, name)
+    for batch_id in done:
+        sink(spark.read.schema(TOPIC_SCHEMA).parquet(batch_folder(topic_path, batch_id)), batch_id)
+        note = f"{failure_log.rstrip('/')}/batch-{batch_id:012d}-{uuid.uuid4().hex}.json"
+        write_small_json(spark, note, [{"sink": name, "batch_id": batch_id, "error": None}])
+    return done
+
+
 def counted_write(metrics_path: str, write: Sink, name: str = "published") -> Sink:
     """Wrap a sink so the rows it writes per batch are counted during the write itself.
 

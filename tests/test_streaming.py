@@ -269,7 +269,7 @@ def test_archive_holds_each_message_once(spark, workdir, tiny):
     halves = [topic.where("offset % 2 = 0"), topic.where("offset % 2 = 1 or offset % 10 = 0")]  # some messages come twice
     for i, half in enumerate(halves):
         land([half], f"{workdir}/in", start=i)
-        _run(run_archive_job(spark, f"{workdir}/in", f"{workdir}/posts", f"{workdir}/bad", f"{workdir}/ck", state_partitions=2))
+        _run(run_archive_job(spark, f"{workdir}/in", f"{workdir}/posts", f"{workdir}/bad", f"{workdir}/ck"))
     position = ["partition", "offset"]
     want = decode_records(topic).dropDuplicates(position)
     fields = [*position, "author", "dt", "id", "text", "hashtags"]
