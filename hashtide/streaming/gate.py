@@ -31,11 +31,15 @@ class BatchGate:
         self.fs.mkdirs(self.path(topic))
 
     def waiting(self) -> list[int]:
-        """Numbers of the batches held back, in order."""
-        if not self.fs.exists(self.path(self.held)):
-            return []
-        names = [status.getPath().getName() for status in self.fs.listStatus(self.path(self.held))]
-        return sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+        """Numbers of the batches held back, in order. One that its writer publishes again after a failure is passed over."""
+        known, held = self._batches(self.topic), self._batches(self.held)
+        return sorted(held - known)
+
+    def _batches(self, folder: str) -> set[int]:
+        if not self.fs.exists(self.path(folder)):
+            return set()
+        names = [status.getPath().getName() for status in self.fs.listStatus(self.path(folder))]
+        return {int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")}
 
     def let_in(self, query: StreamingQuery, batches: list[int] | None = None) -> int:
         """Hand ``query`` the waiting batches (or those given), each once the one before is done; returns how many."""
@@ -43,7 +47,7 @@ class BatchGate:
         batches = self.waiting() if batches is None else batches
         for number in batches:
             source, target = batch_folder(self.held, number), batch_folder(self.topic, number)
-            if self.fs.exists(self.path(target)) or not self.fs.rename(self.path(source), self.path(target)):
+            if not self.fs.rename(self.path(source), self.path(target)):
                 raise OSError(f"could not move {source} to {target}")
             query.processAllAvailable()
         return len(batches)

@@ -51,6 +51,15 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
+def folder_sink(root: str) -> Sink:
+    """Write each batch to ``root/batch=<id>``, replacing what a failed attempt left there."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+
+    return sink
+
+
 def broker_sink(target: dict[str, str]) -> Sink:
     """Send ``key, value`` rows to a broker's topic. A replayed batch is sent again.
 
@@ -68,12 +77,18 @@ def envelope_folder_sink(root: str, partitions: int = DEFAULT_TOPIC_PARTITIONS)
 
     The folder is written aside and appears by one rename, so a stream that
     reads the topic sees a batch whole or not at all. A batch that is there
-    already is left as it is: a replay gives readers nothing twice.
+    already is left as it is: a replay gives readers nothing twice. Each
+    message gets the topic's name and an offset, larger in later batches.
     """
+    name = root.rstrip("/").rpartition("/")[2]
+    row = F.monotonically_increasing_id() % (1 << 33)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         staged = f"{root.rstrip('/')}/_staged/{batch_id}-{uuid.uuid4().hex}"
-        batch.withColumn("partition", key_partition("key", partitions)).write.partitionBy("partition").parquet(staged)
+        # 20 bits for the batch, 16 for the task and 27 for the row.
+        offset = F.lit(batch_id << 43) + F.spark_partition_id().cast("long") * (1 << 27) + row
+        placed = batch.withColumns({"topic": F.lit(name), "offset": offset, "partition": key_partition("key", partitions)})
+        placed.write.partitionBy("partition").parquet(staged)
         _publish_folder(batch.sparkSession, staged, batch_folder(root, batch_id))
 
     return sink
