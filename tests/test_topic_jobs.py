@@ -50,7 +50,7 @@ def test_a_batch_of_several_files_counts_as_one_file_does(spark, workdir):
         envelopes(spark, rows).repartition(len(rows)).write.parquet(f"{workdir}/held/batch={i}")
     gate = BatchGate(spark, f"{workdir}/held", f"{workdir}/topic")
     for part in ([0], [1, 2]):  # a restart in between
-        query = run_count_job(spark, f"{workdir}/topic", f"{workdir}/out", f"{workdir}/ck", trigger={"processingTime": "0 seconds"}, state_partitions=2)
+        query = run_count_job(spark, gate.feed, f"{workdir}/out", f"{workdir}/ck", trigger={"processingTime": "0 seconds"}, state_partitions=2)
         assert gate.let_in(query, part) == len(part)
         query.stop()
         envelopes(spark, batches[0]).write.parquet(f"{workdir}/held/batch={part[0]}")  # published once more after a failure
