@@ -30,6 +30,7 @@ MARKUP = re.compile(
     re.S | re.I,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+STOPS = re.compile(r"[.!?][\"'»”]?(?= |$)|[。！？]")
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span strike "
     "strong sub sup time tt u var wbr".split()
@@ -64,6 +65,7 @@ def _text_features(text: str, linked: int) -> list[str]:
     return [
         f"words:{min(words.bit_length(), 6)}",
         f"links:{min(4 * linked // len(text), 4)}",
+        f"sentences:{min(len(STOPS.findall(text)), 3)}",
         "ends:stop" if text[-1] in ".!?:;\"'»”。！？" else "ends:open",
         *(["mark:rights"] if "©" in text or "copyright" in text.lower() else []),
         "any",
@@ -141,16 +143,18 @@ def _scores(blocks: list[Block], weights: dict[str, float]) -> list[float]:
 
 def label_blocks(blocks: list[Block], model: Model) -> list[int]:
     """The most likely labels of all blocks together (Viterbi)."""
+    if not blocks:
+        return []
     (stay0, enter), (leave, stay1) = model.moves
-    other, main, back = 0.0, 0.0, []
-    for score in _scores(blocks, model.weights):
+    first, *scores = _scores(blocks, model.weights)
+    other, main, back = 0.0, first, []
+    for score in scores:
         to_other, to_main = (other + stay0 >= main + leave), (other + enter > main + stay1)
         other, main = (other + stay0 if to_other else main + leave), (other + enter if to_main else main + stay1) + score
         back.append((0 if to_other else 1, 0 if to_main else 1))
-    label, labels = int(main > other), []
+    labels = [int(main > other)]
     for step in reversed(back):
-        labels.append(label)
-        label = step[label]
+        labels.append(step[labels[-1]])
     return labels[::-1]
 
 
@@ -158,7 +162,7 @@ def _log_add(a: float, b: float) -> float:
     return max(a, b) + math.log1p(math.exp(-abs(a - b)))
 
 
-def train(pages: Iterable[tuple[list[Block], list[int]]], rounds: int = 8, rate: float = 0.3, decay: float = 1e-3) -> Model:
+def train(pages: Iterable[tuple[list[Block], list[int]]], rounds: int = 12, rate: float = 0.3, decay: float = 1e-4) -> Model:
     """Fit the field to pages given as blocks and their labels, by stochastic gradient ascent.
 
     The expected labels under the model come from the forward-backward

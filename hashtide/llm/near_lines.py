@@ -176,6 +176,8 @@ def near_line_pairs(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = M
     marks = lines.where(F.length("text") >= min_chars).select("text", "line").mapInArrow(
         _signatures(edits, min_chars), "segment long, probe boolean, line long, pairs long"
     )
+    # A common line sends its marks from every batch. Each is kept once where the marks of a segment meet.
+    marks = marks.repartition("segment").distinct()
     # Both sides of the join are the same rows, so they are made and shuffled once; which of them index
     # and which probe is told in the join.
     index = marks.select("segment", F.col("line").alias("a"), F.col("pairs").alias("pairs_a"), F.col("probe").alias("probe_a"))

@@ -14,14 +14,14 @@ from collections.abc import Iterator
 # How sites mark the parts of a page: tag, then class or id names.
 MARKS = {
     "nav": [("nav", ""), ("div", "menu"), ("ul", "navbar nav"), ("div", "breadcrumb"), ("nav", "main-menu")],
-    "header": [("header", ""), ("div", "header"), ("div", "masthead"), ("header", "site-header"), ("div", "top-bar")],
-    "footer": [("footer", ""), ("div", "footer"), ("footer", "site-footer"), ("div", "copyright")],
+    "header": [("header", ""), ("div", "header"), ("div", "masthead"), ("header", "site-header"), ("div", "top-bar"), ("div", "top")],
+    "footer": [("footer", ""), ("div", "footer"), ("footer", "site-footer"), ("div", "copyright"), ("div", "bottom")],
     "side": [("aside", ""), ("div", "sidebar"), ("div", "widget"), ("aside", "related"), ("section", "recommended"), ("div", "tags")],
     "notice": [("div", "cookie-notice"), ("div", "notice"), ("div", "consent banner"), ("div", "alert"), ("section", "gdpr")],
     "ad": [("div", "ad"), ("div", "ads"), ("div", "advert"), ("aside", "sponsored"), ("div", "promo"), ("div", "advertisement")],
     "form": [("form", ""), ("form", "search"), ("div", "newsletter"), ("form", "subscribe"), ("div", "login")],
     "comments": [("div", "comments"), ("section", "comments"), ("ol", "comment-list"), ("div", "replies"), ("div", "disqus")],
-    "article": [("article", ""), ("main", ""), ("div", "content"), ("div", "post"), ("article", "entry"), ("div", "story-body"), ("div", "article")],
+    "article": [("article", ""), ("main", ""), ("div", "content"), ("div", "post"), ("article", "entry"), ("div", "story-body"), ("div", "article"), ("div", "text"), ("div", ""), ("td", ""), ("section", ""), ("section", "content")],
 }
 SYLLABLES = "ka lo mi ter san ve du ri no pel ast or em ti ga".split()
 
@@ -42,7 +42,7 @@ def _around(rng: random.Random, role: str) -> str:
         inner = "".join(f'<li><a href="/x">{_words(rng, 1, 2)}</a></li>' for _ in range(rng.randint(2, 7)))
         inner = f"<ul>{inner}</ul>"
     elif role == "footer":
-        inner = "© " + rng.choice([sentence(), _words(rng, 1, 3), f"<p>{sentence()}</p>"])
+        inner = rng.choice(["© ", "© ", ""]) + rng.choice([sentence(), _words(rng, 1, 3), f"<p>{_words(rng, 2, 6)}</p>", f"<p>{sentence()}</p>"])
     elif role == "comments":
         inner = "".join(f'<div class="comment"><b>{_words(rng, 1, 2)}</b><p>{sentence()}</p></div>' for _ in range(rng.randint(1, 4)))
     elif role == "form":
@@ -59,7 +59,10 @@ def _around(rng: random.Random, role: str) -> str:
 def compose_page(rng: random.Random) -> list[tuple[str, int]]:
     """A page as pieces of markup, each with whether its text belongs to the article."""
     inside: list[tuple[str, int]] = [(f"<h1>{_words(rng, 2, 12)}</h1>", 1)] * (rng.random() < 0.9)
-    for _ in range(rng.randint(1, 12)):
+    if rng.random() < 0.25:  # paragraphs without tags of their own
+        plain = "<br><br>".join(" ".join(_words(rng, 4, 25, ".") for _ in range(rng.randint(1, 4))) for _ in range(rng.randint(1, 6)))
+        inside = [*inside[: rng.randint(0, 1)], (plain, 1)]
+    for _ in range(rng.randint(1, 12) if not inside or inside[-1][0][0] == "<" else 0):
         kind = rng.random()
         if kind < 0.7:
             inside.append((f"<p>{_words(rng, 2, 90, '.')}</p>", 1))
@@ -70,7 +73,9 @@ def compose_page(rng: random.Random) -> list[tuple[str, int]]:
         elif kind < 0.9:
             inside.append((f"<blockquote>{_words(rng, 5, 30, '.')}</blockquote>", 1))
         else:
-            inside.append((_around(rng, rng.choice(["ad", "side", "form", "notice"])), 0))
+            inside.append((_around(rng, rng.choice(["ad", "side", "form", "notice", "footer"])), 0))
+    if rng.random() < 0.2:
+        inside.append((_around(rng, "footer"), 0))
     if rng.random() < 0.3:
         inside.append((_around(rng, "comments"), 0))
     tag, names = rng.choice(MARKS["article"])
@@ -80,7 +85,7 @@ def compose_page(rng: random.Random) -> list[tuple[str, int]]:
     return [("<html><body>", 0), *before, (opening, 0), *inside, (f"</{tag}>", 0), *after, ("</body></html>", 0)]
 
 
-def labelled_pages(count: int = 400, seed: int = 7) -> Iterator[tuple[list, list[int]]]:
+def labelled_pages(count: int = 1000, seed: int = 7) -> Iterator[tuple[list, list[int]]]:
     """Blocks and labels of ``count`` composed pages."""
     from hashtide.llm.main_text import leaf_blocks
 

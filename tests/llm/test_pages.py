@@ -1,9 +1,10 @@
+import itertools
 import random
 import re
 
 from hashtide.llm import licence_scan
 from hashtide.llm.licence_scan import scan_licences
-from hashtide.llm.main_text import default_model, extract_main_text, label_blocks, leaf_blocks, main_text
+from hashtide.llm.main_text import Block, Model, default_model, extract_main_text, label_blocks, leaf_blocks, main_text
 from hashtide.llm.sample_pages import labelled_pages
 from hashtide.llm.url_filter import Rule, filter_urls
 
@@ -45,6 +46,28 @@ def test_missing_end_tags_keep_the_article():
         assert main_text(page, default_model()) == want, page
 
 
+def test_plain_containers_and_inner_footers():
+    page = "<body><div class='top'><a href='/'>Home</a> <a href='/n'>News</a></div><div class='text'>The bridge was closed on Monday. " \
+        "It will open again in spring.<br><br>Buses run every hour until then.</div><div class='bottom'>Contact us</div></body>"
+    assert main_text(page, default_model()) == "The bridge was closed on Monday. It will open again in spring. Buses run every hour until then."
+    page = "<body><article><h1>Bridge closed</h1><p>The bridge was closed on Monday.</p><p>It will open again in spring.</p>" \
+        "<footer><p>Filed under transport</p></footer></article></body>"
+    assert main_text(page, default_model()) == "Bridge closed\nThe bridge was closed on Monday.\nIt will open again in spring."
+
+
+def test_decoding_equals_the_best_of_all_labellings():
+    rng = random.Random(8)
+    for _ in range(60):
+        blocks = [Block("x", [f"f{rng.randint(0, 4)}"]) for _ in range(rng.randint(1, 8))]
+        model = Model({f"f{i}": rng.gauss(0, 1) for i in range(5)}, ((rng.gauss(0, 1), rng.gauss(0, 1)), (rng.gauss(0, 1), rng.gauss(0, 1))))
+
+        def score(labels):
+            own = sum(model.weights[b.features[0]] for b, label in zip(blocks, labels) if label)
+            return own + sum(model.moves[a][b] for a, b in zip(labels, labels[1:]))
+
+        assert label_blocks(blocks, model) == list(max(itertools.product((0, 1), repeat=len(blocks)), key=score))
+
+
 def test_corpus_pages_keep_the_article_only(spark, small):
     """Compared with the text between the article tags, which all these pages have."""
     import html
