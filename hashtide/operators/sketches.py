@@ -42,15 +42,14 @@ def approx_distinct_hashtags_per_hour(envelopes: DataFrame, lg_k: int = HLL_LG_K
     )
 
 
-def approx_top_hashtags(envelopes: DataFrame, support: float = 0.0015) -> DataFrame:
-    """Heavy-hitter hashtags: every tag holding at least ``support`` of all occurrences.
-
-    Counts are summed per tag with a map-side partial aggregate (memory per
-    task is bounded; the shuffle spills), and the total for the threshold is
-    a scalar subquery over the same sums, so the topic is decoded once. With the default support of 0.15%
-    every tag at or above 0.2% is reported and none below 0.1%; reported
-    counts are exact.
+def approx_top_hashtags(envelopes: DataFrame, support: float = 0.0015, tracked: int = 10_000) -> DataFrame:
+    """Heavy-hitter hashtags: those estimated to hold at least ``support`` of all occurrences.
+
+    A frequent-items sketch of ``tracked`` tags is filled in every task and
+    merged, so memory stays the same however many tags there are. Estimates are
+    off by at most 3.5 / ``tracked`` of all occurrences; with the defaults, every
+    tag at or above 0.2 % is reported and none below 0.1 %.
     """
-    per_tag = occurrences(envelopes).groupBy("hashtag").agg(F.count(F.lit(1)).alias("est_count"))
-    total = per_tag.agg(F.sum("est_count").alias("n"))
-    return per_tag.where(F.col("est_count") >= F.lit(support) * total.scalar())
+    most = int(1 / support) + 1
+    found = occurrences(envelopes).agg(F.expr(f"approx_top_k(hashtag, {most}, {tracked})").alias("top"), F.count("hashtag").alias("n"))
+    return found.select("n", F.inline("top").alias("hashtag", "est_count")).where(F.col("est_count") >= support * F.col("n")).drop("n")
