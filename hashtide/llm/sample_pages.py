@@ -65,7 +65,7 @@ def compose_page(rng: random.Random) -> list[tuple[str, int]]:
     for _ in range(rng.randint(1, 12) if not inside or inside[-1][0][0] == "<" else 0):
         kind = rng.random()
         if kind < 0.7:
-            inside.append((f"<p>{_words(rng, 2, 90, '.')}</p>", 1))
+            inside.append((f"<p>{_words(rng, 2, 90, rng.choice(('.', '.', '.', '')))}</p>", 1))
         elif kind < 0.78:
             inside.append((f"<h2>{_words(rng, 1, 6)}</h2>", 1))
         elif kind < 0.86:
