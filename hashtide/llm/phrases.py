@@ -36,7 +36,8 @@ CHUNK_WORDS = 32
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 # Bits of the table of frequent phrases.
 TABLE_BITS = 1 << 25
-# Phrases spelled out at a time.
+# Bytes of text worked on at a time, and phrases spelled out at a time. Working memory is some forty times the text.
+TEXT_BYTES = 1 << 21
 SPELLED = 1 << 20
 # Counts are below 10^16, so no product passes 38 digits.
 SCORE = "cast(a as decimal(16,0)) * cast(a as decimal(16,0)) * 1000000bd div (cast(l as decimal(18,0)) * cast(r as decimal(18,0)))"
@@ -86,7 +87,7 @@ def _chunks(overlap: int, every: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in bounded_batches(batches, "text"):
+        for batch in bounded_batches(batches, "text", TEXT_BYTES):
             words = Words(batch.column("text"))
             count = len(words.starts)
             if not count:
@@ -128,7 +129,7 @@ def _count(size: int, overlap: int, frequent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         table = None if frequent is None else frequent.value
-        for batch in bounded_batches(batches, "chunk"):
+        for batch in bounded_batches(batches, "chunk", TEXT_BYTES):
             words = Words(batch.column("chunk"))
             count = len(words.starts)
             if not count:
