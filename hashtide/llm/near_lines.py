@@ -176,11 +176,11 @@ def near_line_pairs(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = M
     marks = lines.where(F.length("text") >= min_chars).select("text", "line").mapInArrow(
         _signatures(edits, min_chars), "segment long, probe boolean, line long, pairs long"
     )
-    # A common line sends its marks from every batch. Each is kept once where the marks of a segment meet.
-    marks = marks.repartition("segment").distinct()
+    # A common line sends its marks from every batch. The index keeps each once, so copies meet one row and not each other.
+    marks = marks.repartition("segment")
     # Both sides of the join are the same rows, so they are made and shuffled once; which of them index
     # and which probe is told in the join.
-    index = marks.select("segment", F.col("line").alias("a"), F.col("pairs").alias("pairs_a"), F.col("probe").alias("probe_a"))
+    index = marks.distinct().select("segment", F.col("line").alias("a"), F.col("pairs").alias("pairs_a"), F.col("probe").alias("probe_a"))
     probes = marks.select("segment", F.col("line").alias("b"), F.col("pairs").alias("pairs_b"), F.col("probe").alias("probe_b"))
     near = F.expr(f"probe_a < probe_b and a <> b and bit_count(pairs_a ^ pairs_b) <= {4 * edits}")
     met = index.join(probes, "segment").where(near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -68,3 +68,15 @@ def test_columns_named_like_helpers_survive(spark):
     documents = spark.createDataFrame([(1, "a b", 7, 8, 9), (2, "a b", 5, 6, 4)], "doc_id long, text string, gone int, _gone int, _id int")
     check(documents)
     assert sorted(tuple(r)[2:] for r in remove_repeated_lines(documents).collect()) == [(5, 6, 4, 1, 1), (7, 8, 9, 1, 0)]
+
+
+def test_marks_of_a_common_line_meet_once(spark):
+    """A line in every batch must not make join rows with the square of the batches."""
+    from hashtide.llm import near_lines
+
+    common = ["the very same line stands in each document of this corpus", "the very same line stands in each document of that corpus"]
+    rows = [(i, f"{common[i % 2]}\nand line {chr(97 + i % 26) * 30} of its own") for i in range(2000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(50)
+    pairs = near_lines.near_line_pairs(near_lines.corpus_lines(frame))
+    assert pairs.count() == 1
+    assert remove_repeated_lines(frame).where("n_removed = 0").count() == 26
