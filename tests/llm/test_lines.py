@@ -79,4 +79,4 @@ def test_marks_of_a_common_line_meet_once(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(50)
     pairs = near_lines.near_line_pairs(near_lines.corpus_lines(frame))
     assert pairs.count() == 1
-    assert remove_repeated_lines(frame).where("n_removed = 0").count() == 26
+    assert remove_repeated_lines(frame).agg({"n_removed": "sum"}).first()[0] == 4000 - 26 - 1
