@@ -16,9 +16,12 @@ the watermarks by a broadcast and decodes it a second time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hashtide.checkpoints import stored
 from hashtide.functions.columns import hour_start, to_event_time
 from hashtide.operators.counts import occurrences
 from hashtide.operators.messages import with_decoded
@@ -126,3 +129,50 @@ def expected_final_counts(envelopes: DataFrame, delay_ms: int = DELAY_MS, closed
         to_event_time("start_ms").alias("window_start"), to_event_time(F.col("start_ms") + F.lit(HOUR_MS)).alias("window_end"),
         "hashtag", "count",
     )
+
+
+ALLOWANCES = (0, 30, 90, 180, 480, 1440, 4320)
+
+
+def lateness_allowance_report(envelopes: DataFrame, delays: Sequence[int] = ALLOWANCES) -> DataFrame:
+    """What each allowed delay (in minutes) would cost: occurrences dropped, and totals held open at once.
+
+    A window closes with the first batch that has seen an event ``delay`` or
+    more after the window's end. Occurrences in later batches are dropped, and a total is
+    open from its first occurrence until then. So one pass over the topic
+    serves all delays: the rest works on counts per arrival hour and event hour.
+    """
+    spark = envelopes.sparkSession
+    occ = occurrences(envelopes, "timestamp").where(to_event_time("dt").isNotNull())
+    groups = occ.groupBy(hour_start("timestamp").alias("batch_start"), _event_hour(F.col("dt")).alias("start_ms"), "hashtag")
+    groups = stored(groups.agg(F.count(F.lit(1)).alias("n"), F.max("dt").alias("max_ms")), "arrival-groups")
+    by_time = Window.orderBy("batch_start")
+    batches = groups.groupBy("batch_start").agg(F.max("max_ms").alias("max_ms")).select(
+        "batch_start", (F.row_number().over(by_time) - 1).alias("batch"), F.max("max_ms").over(by_time).alias("newest_ms")
+    )
+    batches = stored(batches, "arrival-hours")
+    placed = groups.join(F.broadcast(batches), "batch_start")  # one row per arrival hour
+    arrived = stored(placed.groupBy("start_ms", "batch").agg(F.sum("n").alias("n")), "arrivals")
+    opened = placed.groupBy("start_ms", "hashtag").agg(F.min("batch").alias("batch")).groupBy("start_ms", "batch").agg(F.count(F.lit(1)).alias("totals"))
+
+    minutes = spark.createDataFrame([(int(d),) for d in delays], "delay_minutes bigint")
+    limits = arrived.select("start_ms").distinct().select("start_ms", F.explode(F.array(*[F.lit(int(d)).cast("bigint") for d in delays])).alias("delay_minutes"))
+    limits = limits.withColumn("at", F.col("start_ms") + HOUR_MS + F.col("delay_minutes") * 60_000)
+    marks = limits.unionByName(batches.select(F.col("newest_ms").alias("at"), F.lit(True).alias("is_batch")), allowMissingColumns=True)
+    before = F.count("is_batch").over(Window.orderBy("at").rangeBetween(Window.unboundedPreceding, -1))
+    closing = stored(marks.withColumn("closes", before).where("is_batch is null").select("delay_minutes", "start_ms", "closes"), "closing-batches")
+
+    late = F.coalesce(F.sum(F.when(F.col("batch") > F.col("closes"), F.col("n"))), F.lit(0))
+    dropped = arrived.join(closing, "start_ms").groupBy("delay_minutes").agg(late.alias("dropped"), F.sum("n").alias("n"))
+    held = opened.join(closing, "start_ms").where(F.col("batch") < F.col("closes"))
+    changes = held.select("delay_minutes", F.inline(F.array(
+        F.struct(F.col("batch").cast("bigint").alias("batch"), F.col("totals").alias("change")), F.struct(F.col("closes").alias("batch"), (-F.col("totals")).alias("change"))
+    )))
+    changes = changes.groupBy("delay_minutes", "batch").agg(F.sum("change").alias("change"))
+    open_ = F.sum("change").over(Window.partitionBy("delay_minutes").orderBy("batch"))
+    most = changes.withColumn("open", open_).groupBy("delay_minutes").agg(F.max("open").alias("open_totals"))
+    zero = F.lit(0).cast("bigint")
+    return minutes.join(dropped, "delay_minutes", "left").join(most, "delay_minutes", "left").select(
+        "delay_minutes", F.coalesce("dropped", zero).alias("dropped"), (F.col("dropped") / F.col("n")).alias("dropped_share"),
+        F.coalesce("open_totals", zero).alias("open_totals"),
+    )

@@ -24,6 +24,7 @@ from hashtide.functions.columns import (
 from hashtide.operators import changelog, counts, forecast, graph, lag, lateness, messages, repair, sessions, sketches, statuses, suggest, topics, topics_model
 from hashtide.plans import jobs
 from hashtide.sources import tables
+from hashtide.streaming import compaction
 from hashtide.streaming.sinks import read_keyed_topic, write_keyed_topic
 
 
@@ -315,6 +316,10 @@ def watermark_late_data(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.watermark_late_data(_envelopes(spark, folder))
 
 
+def lateness_allowance_report(spark: SparkSession, folder: str) -> DataFrame:
+    return lateness.lateness_allowance_report(_envelopes(spark, folder))
+
+
 def backfill_daily_partitions(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "backfill")
     jobs.backfill_daily_partitions(_envelopes(spark, folder), out)
@@ -332,6 +337,18 @@ def latest_counts(spark: SparkSession, folder: str) -> DataFrame:
     return changelog.latest_counts(_count_messages(spark, folder))
 
 
+def count_topic_compaction_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The output topic compacted into a fresh folder and read back."""
+    out = scratch_path(spark, "compacted")
+    compaction.compact(_count_messages(spark, folder), out)
+    return compaction.read_snapshot(spark, out)
+
+
+def published_totals_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history of published totals, written as a table and read back."""
+    return stored(changelog.published_totals_history(changelog.published_points(_count_messages(spark, folder))), "totals-history")
+
+
 def changelog_regressions(spark: SparkSession, folder: str) -> DataFrame:
     return changelog.changelog_regressions(_count_messages(spark, folder))
 
