@@ -89,12 +89,12 @@ def envelope_folder_sink(root: str, partitions: int = DEFAULT_TOPIC_PARTITIONS)
         offset = F.lit(batch_id << 43) + F.spark_partition_id().cast("long") * (1 << 27) + row
         placed = batch.withColumns({"topic": F.lit(name), "offset": offset, "partition": key_partition("key", partitions)})
         placed.write.partitionBy("partition").parquet(staged)
-        _publish_folder(batch.sparkSession, staged, batch_folder(root, batch_id))
+        publish_folder(batch.sparkSession, staged, batch_folder(root, batch_id))
 
     return sink
 
 
-def _publish_folder(spark: SparkSession, staged: str, target: str) -> None:
+def publish_folder(spark: SparkSession, staged: str, target: str) -> None:
     """Rename the folder this batch has just written, or drop it if an earlier run published the batch."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     source, dest = hadoop.Path(staged), hadoop.Path(target)

@@ -178,7 +178,7 @@ def test_a_crash_while_compacting_leaves_the_old_snapshot(spark, workdir, tiny,
     def crash(*_):
         raise OSError("lost")
 
-    monkeypatch.setattr(compaction, "_publish_folder", crash)
+    monkeypatch.setattr(compaction, "publish_folder", crash)
     with pytest.raises(OSError):
         compaction.compact(messages.limit(3), root)
     assert as_set(compaction.read_snapshot(spark, root)) == before and len(compaction.snapshots(spark, root)) == 1
