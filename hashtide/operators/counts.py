@@ -60,13 +60,13 @@ def _bounds(start_ms: str, length_ms: int) -> list[Column]:
     ]
 
 
-def windowed_counts(occ: DataFrame, length_ms: int, tag: str = "hashtag") -> DataFrame:
-    """Occurrences per epoch-aligned window of ``length_ms`` and tag."""
+def windowed_counts(occ: DataFrame, length_ms: int, tag: str = "hashtag", **further: Column) -> DataFrame:
+    """Occurrences per epoch-aligned window of ``length_ms`` and tag, and any ``further`` aggregates by name."""
     return (
         occ.where(to_event_time("dt").isNotNull())
         .groupBy(_bucket_ms(F.col("dt"), length_ms).alias("start_ms"), tag)
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select(*_bounds("start_ms", length_ms), tag, "count")
+        .agg(F.count(F.lit(1)).alias("count"), *[column.alias(name) for name, column in further.items()])
+        .select(*_bounds("start_ms", length_ms), tag, "count", *further)
     )
 
 

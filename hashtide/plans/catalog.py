@@ -22,7 +22,7 @@ from hashtide.functions.columns import (
     to_event_time as _to_event_time,
 )
 from hashtide.operators import changelog, counts, forecast, graph, lag, lateness, messages, repair, sessions, sketches, statuses, suggest, topics, topics_model
-from hashtide.plans import jobs
+from hashtide.plans import jobs, rewrites
 from hashtide.sources import tables
 from hashtide.streaming import compaction
 from hashtide.streaming.sinks import read_keyed_topic, write_keyed_topic
@@ -326,6 +326,22 @@ def backfill_daily_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_backfill(spark, out)
 
 
+def author_erasure_job(spark: SparkSession, folder: str, authors: tuple[str, ...] = ("Signal Digest",)) -> DataFrame:
+    """Corrected totals after writing statuses and topic without these authors to a fresh folder."""
+    out = scratch_path(spark, "erasure")
+    rewrites.erase_authors(spark, _path(folder, "statuses"), _path(folder, "envelopes"), authors, out)
+    return rewrites.read_corrections(spark, out)
+
+
+def topic_migration_job(spark: SparkSession, folder: str, partitions: int = 8, schema_id: int = 1) -> DataFrame:
+    """The topic moved to a fresh folder with other partitions, and read back."""
+    out = scratch_path(spark, "migrated-topic")
+    rewrites.migrate_topic(spark, _path(folder, "envelopes"), out, partitions, schema_id)
+    return rewrites.read_migrated(spark, out).select(
+        "old_topic", "old_partition", "old_offset", "timestamp", "key", "value", "partition", F.col("offset").alias("position")
+    )
+
+
 # ------------------------------------------------------------------ count messages
 
 

@@ -8,6 +8,8 @@ watermark, about two open windows per active tag.
 
 from __future__ import annotations
 
+from typing import TYPE_CHECKING
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +19,10 @@ from hashtide.operators.messages import decoded_records
 from hashtide.schemas import DAY_MS, WATERMARK_DELAY, WINDOW_DURATION
 from hashtide.sources.tables import broker_topic
 from hashtide.streaming._conf import query_conf, stream_settings
-from hashtide.streaming.sinks import broker_sink, folder_sink
+from hashtide.streaming.sinks import Sink, broker_sink, folder_sink
+
+if TYPE_CHECKING:
+    from hashtide.streaming.history import CountedHistory
 
 # Moves year 1 past 1970. Whole weeks, so windows of hours, days or weeks keep their bounds.
 EPOCH_SHIFT_MS = 102_738 * 7 * DAY_MS
@@ -93,14 +98,14 @@ def _shifted_back(time: str) -> Column:
 
 def count_messages(counts: DataFrame) -> DataFrame:
     """Count rows as messages: key = hashtag, value = JSON total."""
-    return counts.select(
-        "window_start",
-        "window_end",
-        "hashtag",
-        "count",
-        F.col("hashtag").alias("key"),
-        count_json("hashtag", "window_start", "window_end", "count").alias("value"),
-    )
+    value = count_json("hashtag", "window_start", "window_end", "count")
+    return counts.select(F.col("hashtag").alias("key"), value.alias("value"), "hashtag", "window_start", "window_end", "count")
+
+
+def count_sink(output: str) -> Sink:
+    """Where totals go: a folder, or a broker's topic as ``kafka://servers/topic``."""
+    broker = broker_topic(output)
+    return broker_sink(broker) if broker else folder_sink(output)
 
 
 def start_count_job(
@@ -111,6 +116,7 @@ def start_count_job(
     window: str = WINDOW_DURATION,
     delay: str = WATERMARK_DELAY,
     clock_safe: bool = False,
+    history: CountedHistory | None = None,
     trigger: dict | None = None,
     state_partitions: int | None = None,
     query_name: str | None = None,
@@ -121,18 +127,17 @@ def start_count_job(
     broker's topic as ``kafka://servers/topic``; messages are totals, so one
     sent twice after a restart does no harm.
     ``clock_safe`` keeps posts dated in the future from closing windows.
+    With a ``history``, totals and lateness go on from what it counted.
     ``envelopes`` is a streaming DataFrame of the input topic. The checkpoint
     holds offsets, the watermark and the counts; restarting with the same
     ``checkpoint_path`` resumes where the last committed batch ended.
     """
-    messages = count_messages(hashtag_count_stream(envelopes, window, delay, clock_safe)).select(
-        "key", "value", "hashtag", "window_start", "window_end", "count"
-    )
-    broker = broker_topic(output_path)
+    counts = hashtag_count_stream(history.newer(envelopes) if history else envelopes, window, delay, clock_safe)
+    messages = count_messages(history.continued(counts) if history else counts)
     writer = (
         messages.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(broker_sink(broker) if broker else folder_sink(output_path))
+        .foreachBatch(count_sink(output_path))
     )
     if query_name:
         writer = writer.queryName(query_name)
