@@ -9,8 +9,9 @@ Three steps follow from this:
 1. *Index and probe.* Blocks are indexed by hash, and the hashes of every
    rolling block-sized window probe them. A block is an anchor if its words
    occur anywhere else.
-2. *Extend.* Windows whose blocks are all anchors are compared by a 64-bit hash
-   of their words, and those that start earlier elsewhere are found. Overlapping
+2. *Extend.* Windows whose blocks are all anchors are compared by two hashes of
+   their words, 95 bits together, so that even among 10^13 windows no two
+   different ones are expected to look alike. Those that start earlier elsewhere are found. Overlapping
    ones join to maximal exact repeats.
 3. *Cut.* Words covered by a repeat are removed from the text.
 
@@ -39,6 +40,12 @@ PACK_WORDS = 1 << 22
 # Bits of a probe within its hash range. Few enough that sorted probes lie close together and pack
 # into two bytes; a false anchor only means that a few windows are compared in vain.
 PROBE_BITS = 30
+# Text whose hashes form one range. A task holds a range's probes, four bytes a word, so this bounds its memory.
+RANGE_BYTES = 512 << 20
+# Multiplier of the second hash of a window.
+CHECK_BASE = 0xC2B2AE3D27D4EB4F
+# In place of that hash: the window is known to start earlier elsewhere.
+LATER = -1
 
 _PROBES = "bucket int, probes binary, block_hash binary, block_doc binary, block_no binary, known binary"
 
@@ -155,13 +162,14 @@ def _extend(window: int):
             some = inside[first[text] + high] - inside[first[text] + low] == high - low
             at, text, place = at[some], text[some], place[some].astype(np.int32)
             h, ids = rolling[at].view(np.int64), batch.column("doc_id").to_numpy()[text]
-            order = np.lexsort((place, ids, h))
-            h, ids, place = h[order], ids[order], place[order]
+            check = (hasher.windows(words, window, CHECK_BASE)[at] >> np.uint64(33)).astype(np.int32)
+            order = np.lexsort((place, ids, check, h))
+            h, check, ids, place = h[order], check[order], ids[order], place[order]
             later = np.zeros(len(h), bool)
-            later[1:] = h[1:] == h[:-1]
+            later[1:] = (h[1:] == h[:-1]) & (check[1:] == check[:-1])
             # A window known to come later needs no comparison; its document spreads such rows.
-            h = np.where(later, ids, h)
-            yield pa.RecordBatch.from_arrays([pa.array(later), pa.array(h), pa.array(ids), pa.array(place)], ["later", "h", "doc_id", "start"])
+            h, check = np.where(later, ids, h), np.where(later, np.int32(LATER), check)
+            yield pa.RecordBatch.from_arrays([pa.array(check), pa.array(h), pa.array(ids), pa.array(place)], ["check", "h", "doc_id", "start"])
 
     return run
 
@@ -203,14 +211,15 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     if window < 2:
         raise ValueError("a window needs two words or more")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE_BYTES))
     probes = texts.mapInArrow(_probe(window, buckets), _PROBES)
     anchors = probes.repartition(buckets, "bucket").mapInArrow(_anchors, "doc_id long, block int")
     anchored = texts.join(anchors.groupBy("doc_id").agg(F.collect_list("block").alias("anchors")), "doc_id")
-    windows = anchored.mapInArrow(_extend(window), "later boolean, h long, doc_id long, start int")
+    windows = anchored.mapInArrow(_extend(window), "check int, h long, doc_id long, start int")
     place = F.struct("doc_id", "start")
-    earliest = F.min(place).over(Window.partitionBy("later", "h"))
-    return windows.withColumn("earliest", earliest).where(F.col("later") | (F.col("earliest") < place)).select("doc_id", "start")
+    earliest = F.min(place).over(Window.partitionBy("check", "h"))
+    return windows.withColumn("earliest", earliest).where((F.col("check") == LATER) | (F.col("earliest") < place)).select("doc_id", "start")
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, keep_text: bool = True) -> DataFrame:

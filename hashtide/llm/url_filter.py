@@ -8,7 +8,9 @@ log-likelihoods per character, against a threshold calibrated on the examples.
 
 All of it is DataFrame and SQL functions. Characters are merged to distinct
 character sequences with counts before anything is shuffled, so sequences that
-every URL shares cost one row per task.
+every URL shares cost one row per task. For scoring, the sequences go into a
+table with a fixed number of slots, so that each task can hold it and no
+character of a URL is shuffled.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ ORDER = 4
 BACKOFF = 2.0
 # What a character of unknown kind costs: one of so many.
 ALPHABET = 256
+# Slots of the scoring table, which takes some 80 MB when full. Sequences that share one get their mean score, by how often each occurs.
+SLOTS = 1 << 21
 
 
 class Rule(NamedTuple):
@@ -59,9 +63,13 @@ def _sequences(host: Column, path: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(text) - ORDER), lambda i: F.substring(text, i, F.lit(ORDER + 1)))
 
 
+def _slot(chars: str) -> Column:
+    return F.pmod(F.xxhash64(chars), F.lit(SLOTS)).cast("int")
+
+
 def _score_sequences(counts: DataFrame) -> DataFrame:
-    """``(chars, ratio)``: log-likelihood of the last character given the others, allowed minus blocked."""
-    table = counts.select("chars").withColumns({"p_allow": F.lit(1.0 / ALPHABET), "p_block": F.lit(1.0 / ALPHABET)})
+    """``(chars, n, ratio)``: log-likelihood of the last character given the others, allowed minus blocked."""
+    table = counts.select("chars", "n").withColumns({"p_allow": F.lit(1.0 / ALPHABET), "p_block": F.lit(1.0 / ALPHABET)})
     for order in range(ORDER + 1):  # from no context to the longest
         tail = F.substring("chars", ORDER + 1 - order, order + 1)
         seen = counts.groupBy(tail.alias("tail")).agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
@@ -69,20 +77,24 @@ def _score_sequences(counts: DataFrame) -> DataFrame:
         totals = seen.groupBy("context").agg(F.sum("allow").alias("all_allow"), F.sum("block").alias("all_block"))
         table = table.withColumn("tail", tail).join(seen.join(totals, "context").drop("context"), "tail").select(
             "chars",
+            "n",
             *[
                 ((F.col(v) + BACKOFF * F.col(f"p_{v}")) / (F.col(f"all_{v}") + BACKOFF)).alias(f"p_{v}")
                 for v in ("allow", "block")
             ],
         )
-    return table.select("chars", (F.log("p_allow") - F.log("p_block")).alias("ratio"))
+    return table.select("chars", "n", (F.log("p_allow") - F.log("p_block")).alias("ratio"))
 
 
 def score_urls(urls: DataFrame) -> DataFrame:
     """``(page_id, score)`` of ``urls(page_id, host, path, verdict)``, learning from rows that have a verdict."""
     rows = urls.select("page_id", "verdict", F.explode(_sequences(F.col("host"), F.col("path"))).alias("chars"))
-    counts = rows.groupBy("chars").agg(F.count_if(F.col("verdict") == "allow").alias("allow"), F.count_if(F.col("verdict") == "block").alias("block"))
-    ratios = stored(_score_sequences(stored(counts, "url-sequences")), "url-ratios")
-    return rows.join(ratios, "chars").groupBy("page_id").agg(F.avg("ratio").alias("score"))
+    seen = {v: F.count_if(F.col("verdict") == v).alias(v) for v in ("allow", "block")}
+    counts = rows.groupBy("chars").agg(F.count(F.lit(1)).alias("n"), *seen.values())
+    ratios = _score_sequences(stored(counts, "url-sequences")).groupBy(_slot("chars").alias("slot"))
+    table = stored(ratios.agg((F.sum(F.col("ratio") * F.col("n")) / F.sum("n")).cast("float").alias("ratio")), "url-ratios")
+    scored = rows.select("page_id", _slot("chars").alias("slot")).join(F.broadcast(table), "slot")
+    return scored.groupBy("page_id").agg(F.avg("ratio").alias("score"))
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:

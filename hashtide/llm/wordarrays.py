@@ -105,13 +105,16 @@ class WordHasher:
             scale = scale * pow(BYTE_BASE, SLICE_BYTES, 1 << 64) & MASK
         return np.uint64(total & MASK)
 
-    def windows(self, words: np.ndarray, size: int) -> np.ndarray:
-        """Hash of ``words[i : i + size]`` for each i where that many words follow, texts ignored."""
+    def windows(self, words: np.ndarray, size: int, base: int = WORD_BASE) -> np.ndarray:
+        """Hash of ``words[i : i + size]`` for each i where that many words follow, texts ignored.
+
+        Another odd ``base`` gives an independent hash.
+        """
         if len(words) < size:
             return np.zeros(0, np.uint64)
         out = np.zeros(len(words) - size + 1, np.uint64)
         power = 1
         for k in range(size):
             out += words[k : len(words) - size + 1 + k] * np.uint64(power)
-            power = power * WORD_BASE & MASK
+            power = power * base & MASK
         return _mixed(out)
