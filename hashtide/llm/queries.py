@@ -20,13 +20,23 @@ URL_RULES = [
 ]
 
 
+# Compressed documents per range of hashes: some 500 MB of text.
+RANGE_BYTES = 128 << 20
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _stored_bytes(spark: SparkSession, folder: str, name: str) -> int:
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+
+
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that lie in passages of 20 or more words seen earlier, and a digest of the rest."""
-    return repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"), keep_text=False)
+    ranges = _stored_bytes(spark, folder, "documents") // RANGE_BYTES + 1
+    return repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"), keep_text=False, ranges=ranges)
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:

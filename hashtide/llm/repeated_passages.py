@@ -10,8 +10,7 @@ Three steps follow from this:
    rolling block-sized window probe them. A block is an anchor if its words
    occur anywhere else.
 2. *Extend.* Windows whose blocks are all anchors are compared by two hashes of
-   their words, 95 bits together, so that even among 10^13 windows no two
-   different ones are expected to look alike. Those that start earlier elsewhere are found. Overlapping
+   their words, 72 bits together, and those that start earlier elsewhere are found. Overlapping
    ones join to maximal exact repeats.
 3. *Cut.* Words covered by a repeat are removed from the text.
 
@@ -40,9 +39,7 @@ PACK_WORDS = 1 << 22
 # Bits of a probe within its hash range. Few enough that sorted probes lie close together and pack
 # into two bytes; a false anchor only means that a few windows are compared in vain.
 PROBE_BITS = 30
-# Text whose hashes form one range. A task holds a range's probes, four bytes a word, so this bounds its memory.
-RANGE_BYTES = 512 << 20
-# Multiplier of the second hash of a window.
+# Multiplier of the second hash of a window, of which one byte is kept: each costs a tenth of the input in shuffles.
 CHECK_BASE = 0xC2B2AE3D27D4EB4F
 # In place of that hash: the window is known to start earlier elsewhere.
 LATER = -1
@@ -162,7 +159,7 @@ def _extend(window: int):
             some = inside[first[text] + high] - inside[first[text] + low] == high - low
             at, text, place = at[some], text[some], place[some].astype(np.int32)
             h, ids = rolling[at].view(np.int64), batch.column("doc_id").to_numpy()[text]
-            check = (hasher.windows(words, window, CHECK_BASE)[at] >> np.uint64(33)).astype(np.int32)
+            check = (hasher.windows(words, window, CHECK_BASE)[at] >> np.uint64(56)).astype(np.int32)
             order = np.lexsort((place, ids, check, h))
             h, check, ids, place = h[order], check[order], ids[order], place[order]
             later = np.zeros(len(h), bool)
@@ -206,13 +203,12 @@ def _cut(window: int, keep_text: bool):
     return run
 
 
-def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
+def repeated_windows(documents: DataFrame, window: int = WINDOW, ranges: int = 1) -> DataFrame:
     """``(doc_id, start)`` of every window of words that also starts earlier in the corpus."""
     if window < 2:
         raise ValueError("a window needs two words or more")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE_BYTES))
+    buckets = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), ranges)
     probes = texts.mapInArrow(_probe(window, buckets), _PROBES)
     anchors = probes.repartition(buckets, "bucket").mapInArrow(_anchors, "doc_id long, block int")
     anchored = texts.join(anchors.groupBy("doc_id").agg(F.collect_list("block").alias("anchors")), "doc_id")
@@ -222,7 +218,7 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     return windows.withColumn("earliest", earliest).where((F.col("check") == LATER) | (F.col("earliest") < place)).select("doc_id", "start")
 
 
-def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, keep_text: bool = True) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, keep_text: bool = True, ranges: int = 1) -> DataFrame:
     """Each document with the words left after cutting repeated passages.
 
     ``documents`` needs a unique ``doc_id`` and ``text``; other columns are
@@ -231,9 +227,13 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, keep_te
     that ``text``. Whether a window repeats is judged on the input, not on what
     is left. A null or blank text has no words and keeps none; rows without a
     ``doc_id`` are left out, since nothing could order them.
+
+    A task holds the hashes of one range, four bytes a word. There are at least
+    as many ranges as shuffle partitions; ask for more ``ranges`` if that leaves
+    over 500 MB of text to each.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    repeats = repeated_windows(texts, window).groupBy("doc_id").agg(F.collect_list("start").alias("repeats"))
+    repeats = repeated_windows(texts, window, ranges).groupBy("doc_id").agg(F.collect_list("start").alias("repeats"))
     joined = texts.join(repeats, "doc_id", "left").select("doc_id", "text", F.coalesce("repeats", F.array().cast("array<int>")).alias("repeats"))
     schema = "doc_id long, n_words long, n_removed long, kept_sha256 string" + ", text string" * keep_text
     return joined.mapInArrow(_cut(window, keep_text), schema)
