@@ -96,7 +96,8 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     # Of two counts one apart, the lower one reaches the higher by a step up, so stepping up is enough.
     index = fingerprints.select(F.col("bits").alias("a"), _cells("bits", radius, False).alias("cell"))
     probes = fingerprints.select(F.col("bits").alias("b"), _cells("bits", radius, True).alias("cell"))
-    near = index.join(probes, "cell").where(F.expr(f"a <> b and bit_count(a ^ b) <= {max_bits}"))
+    # The planner sizes both sides without their repeated cells, so it would take them for small enough to broadcast.
+    near = index.join(probes.hint("merge"), "cell").where(F.expr(f"a <> b and bit_count(a ^ b) <= {max_bits}"))
     return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 

@@ -51,3 +51,9 @@ def test_every_close_pair_is_found_once(spark):
     want = {tuple(sorted((a, b))) for a in bits for b in bits if a != b and ((a ^ b) & (1 << 64) - 1).bit_count() <= 3}
     got = Counter((r["a"], r["b"]) for r in near_fingerprints(spark.createDataFrame([(b,) for b in bits], "bits long")).collect())
     assert set(got) == want and set(got.values()) == {1}
+
+
+def test_cells_are_not_broadcast(spark):
+    near = near_fingerprints(spark.createDataFrame([(1,), (3,), (-1,)], "bits long"))
+    assert [(r["a"], r["b"]) for r in near.collect()] == [(1, 3)]
+    assert "BroadcastHashJoin" not in near._jdf.queryExecution().executedPlan().toString()
