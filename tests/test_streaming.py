@@ -214,6 +214,33 @@ def test_dedup_stream_keeps_first_delivery(spark, workdir):
     assert got == [(1, "first"), (1, "much later"), (2, "other")]
 
 
+def test_dedup_of_many_ids_keeps_little_state(spark, workdir):
+    from hashtide.streaming.dedup import BUCKETS
+
+    base = int(DAY.timestamp())
+    # 400 ids and the missing one, each delivered four times at uneven steps over some 15 hours.
+    rows = [(i or None, base + i % 3600 + k * (2400 + 37 * i)) for i in range(401) for k in range(4)]
+    df = spark.createDataFrame(rows, "id long, s long").select(
+        "id", F.timestamp_seconds("s").alias("created_at"), F.col("s").cast("string").alias("text"),
+        F.lit(None).cast("struct<name:string>").alias("user"),
+        F.lit(None).cast("array<struct<text:string>>").alias("hashtag_entities"), F.timestamp_seconds("s").alias("received_at"),
+    )
+    # Periods of six hours, so that one batch can hold several kept deliveries of an id.
+    period = F.floor((F.unix_seconds("received_at") - base) / 21_600)
+    land([df.where(period == p) for p in range(max(s - base for _, s in rows) // 21_600 + 1)], f"{workdir}/in")
+    stream = read_statuses(spark, f"{workdir}/in", stream=True, options={"maxFilesPerTrigger": "1"})
+    query = start_dedup_job(stream, f"{workdir}/out", f"{workdir}/ck", state_partitions=2)
+    _run(query)
+    want, last = set(), {}
+    for i, s in sorted(rows, key=lambda r: r[1]):
+        if s - last.get(i, 0) > 5 * 3600:
+            want.add((i, str(s)))
+            last[i] = s
+    got = [(r.id, r.text) for r in spark.read.parquet(f"{workdir}/out").collect()]
+    assert len(want) > 401 and len(got) == len(want) and set(got) == want
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= BUCKETS + 1
+
+
 def test_events_before_1970_count_in_the_first_batch(spark, workdir):
     old = spark.createDataFrame([(-7_200_000, 1, "text", ["a"], 0), (-62_135_596_800_000, 2, "text", ["b"], 1)],
                                 "dt long, id long, text string, hashtags array<string>, offset long")
